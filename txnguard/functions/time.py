@@ -20,7 +20,7 @@ def offset_timestamp(seconds: Column | str, epoch: _dt.datetime = DEFAULT_EPOCH)
     """epoch + seconds, as a time-zone-free timestamp; nothing is subtracted from the offset."""
     secs = F.col(seconds) if isinstance(seconds, str) else seconds
     base = F.lit(epoch.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    return F.timestampadd("SECOND", secs.cast("long"), base)
+    return F.timestamp_add("SECOND", secs.cast("long"), base)
 
 
 def day_of_week(ts: Column) -> Column:

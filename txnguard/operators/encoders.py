@@ -81,8 +81,15 @@ class FrequencyEncoder:
     freqs: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(cls, df: DataFrame, cols: list[str]) -> "FrequencyEncoder":
-        counts = level_counts(df, cols, include_null=True)
+    def fit(cls, df: DataFrame, cols: list[str], max_levels: int = 100_000) -> "FrequencyEncoder":
+        """Share of each non-null level among the non-null values; group rare levels first.
+
+        The learned map travels inside the plan, so its size is checked.
+        """
+        counts = level_counts(df, cols)
+        n_levels = counts.count()
+        if n_levels > max_levels:
+            raise ValueError(f"{n_levels} levels exceed {max_levels}; group rare levels before encoding")
         totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("_total"))
         rows = (
             counts.join(F.broadcast(totals), "column_name")
@@ -111,8 +118,8 @@ class FrequencyEncoder:
 
 
 def frequency_state_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(column_name, level, row_count, frequency) over all rows of an already grouped table."""
-    counts = level_counts(df, cols, include_null=True)
+    """(column_name, level, row_count, frequency) of an already grouped table (no NULL levels remain)."""
+    counts = level_counts(df, cols)
     totals = counts.groupBy("column_name").agg(F.sum("row_count").alias("_total"))
     return counts.join(F.broadcast(totals), "column_name").select(
         "column_name", "level", "row_count", (F.col("row_count") / F.col("_total")).alias("frequency")

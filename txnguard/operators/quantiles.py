@@ -13,8 +13,9 @@ distributed selection:
 4. the few ``(value, count)`` pairs left inside each bracket are brought to the
    driver and the middle values are read off exactly.
 
-Every pass is a filter plus a partial (map-side) aggregation, so no task ever
-holds more than the bounded bracket.  NaN and null are ignored.  The median of an
+Every pass is one aggregate with per-column expressions (partial on the map
+side); only values inside a bracket are unpivoted, so no task ever holds more than
+the bounded bracket.  NaN and null are ignored.  The median of an
 even count is the mean of the two middle values, as NumPy computes it.
 """
 
@@ -28,18 +29,10 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 10_000
 
 
-def _long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(c, x) pairs of every non-missing value of the given columns, as double."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x")) for c in cols])
-    ).alias("p")
-    long = df.select(pairs).select("p.c", "p.x")
-    return long.where(F.col("x").isNotNull() & ~F.isnan("x"))
-
-
-def _bracket_df(spark, brackets: dict[str, tuple[float, float]]) -> DataFrame:
-    rows = [(c, float(lo), float(hi)) for c, (lo, hi) in brackets.items()]
-    return spark.createDataFrame(rows, "c string, lo double, hi double")
+def _value(c: str):
+    """The column as double, with NaN turned into NULL."""
+    x = F.col(c).cast("double")
+    return F.nanvl(x, F.lit(None).cast("double"))
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURACY) -> dict[str, float | None]:
@@ -50,11 +43,24 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCUR
     """
     if not cols:
         return {}
-    long = _long(df, cols)
-    rows = long.groupBy("c").agg(F.percentile_approx("x", 0.5, accuracy).alias("m")).collect()
-    out: dict[str, float | None] = {c: None for c in cols}
+    row = df.agg(*[F.percentile_approx(_value(c), 0.5, accuracy).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+
+
+def _in_bracket_pairs(df: DataFrame, brackets: dict[str, tuple[float, float]]) -> dict[str, list[tuple[float, int]]]:
+    """(value, count) pairs of each column inside its bracket; only in-bracket values are unpivoted."""
+    names = list(brackets)
+    entries = F.array(*[
+        F.when((_value(c) >= F.lit(lo)) & (_value(c) <= F.lit(hi)),
+               F.struct(F.lit(c).alias("c"), _value(c).alias("x")))
+        for c, (lo, hi) in ((c, brackets[c]) for c in names)
+    ])
+    kept = F.filter(entries, lambda e: e.isNotNull())
+    rows = (df.select(F.explode(kept).alias("p")).select("p.c", "p.x")
+            .groupBy("c", "x").count().collect())
+    out: dict[str, list[tuple[float, int]]] = {}
     for r in rows:
-        out[r["c"]] = r["m"]
+        out.setdefault(r["c"], []).append((r["x"], int(r["count"])))
     return out
 
 
@@ -69,47 +75,46 @@ def exact_medians(
     """Exact median per column; None for a column without values."""
     if not cols:
         return {}
-    spark = df.sparkSession
-    long = _long(df, cols)
     margin = 2.0 / accuracy
-    stats = long.groupBy("c").agg(
-        F.count("*").alias("n"),
-        F.min("x").alias("mn"),
-        F.max("x").alias("mx"),
-        F.percentile_approx("x", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("q"),
-    ).collect()
+    qs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
+    aggs = []
+    for i, c in enumerate(cols):
+        x = _value(c)
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"),
+                 F.percentile_approx(x, qs, accuracy).alias(f"q{i}")]
+    stats = df.agg(*aggs).collect()[0]
 
     result: dict[str, float | None] = {c: None for c in cols}
     n_of: dict[str, int] = {}
     full: dict[str, tuple[float, float]] = {}
     brackets: dict[str, tuple[float, float]] = {}
-    for r in stats:
-        c = r["c"]
-        n_of[c] = int(r["n"])
-        full[c] = (r["mn"], r["mx"])
-        if r["mn"] == r["mx"]:
-            result[c] = float(r["mn"])
+    for i, c in enumerate(cols):
+        n_of[c] = int(stats[f"n{i}"])
+        if n_of[c] == 0:
+            continue
+        mn, mx = stats[f"mn{i}"], stats[f"mx{i}"]
+        full[c] = (mn, mx)
+        if mn == mx:
+            result[c] = float(mn)
             continue
-        brackets[c] = (float(r["q"][0]), float(r["q"][1]))
+        brackets[c] = (float(stats[f"q{i}"][0]), float(stats[f"q{i}"][1]))
 
     for _ in range(max_rounds):
         if not brackets:
             break
-        b = F.broadcast(_bracket_df(spark, brackets))
-        counts = (
-            long.join(b, "c")
-            .groupBy("c")
-            .agg(
-                F.sum(F.when(F.col("x") < F.col("lo"), 1).otherwise(0)).alias("below"),
-                F.sum(F.when((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")), 1).otherwise(0)).alias("inside"),
-            )
-            .collect()
-        )
-        below_of = {r["c"]: (int(r["below"]), int(r["inside"])) for r in counts}
+        names = list(brackets)
+        aggs = []
+        for j, c in enumerate(names):
+            lo, hi = brackets[c]
+            x = _value(c)
+            aggs += [F.count(F.when(x < F.lit(lo), 1)).alias(f"b{j}"),
+                     F.count(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), 1)).alias(f"i{j}")]
+        row = df.agg(*aggs).collect()[0]
         small: dict[str, tuple[float, float, int]] = {}
-        large: dict[str, tuple[float, float, int, int]] = {}
-        for c, (lo, hi) in list(brackets.items()):
-            below, inside = below_of.get(c, (0, 0))
+        large: dict[str, tuple[float, float, int]] = {}
+        for j, c in enumerate(names):
+            lo, hi = brackets[c]
+            below, inside = int(row[f"b{j}"]), int(row[f"i{j}"])
             n = n_of[c]
             r_lo, r_hi = (n - 1) // 2, n // 2
             if not (below <= r_lo and r_hi < below + inside):
@@ -122,40 +127,31 @@ def exact_medians(
             elif inside <= collect_limit:
                 small[c] = (lo, hi, below)
             else:
-                large[c] = (lo, hi, below, inside)
+                large[c] = (lo, hi, below)
 
         if small:
-            sb = F.broadcast(_bracket_df(spark, {c: (v[0], v[1]) for c, v in small.items()}))
-            pairs = (
-                long.join(sb, "c")
-                .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-                .groupBy("c", "x")
-                .count()
-                .collect()
-            )
-            by_col: dict[str, list[tuple[float, int]]] = {}
-            for r in pairs:
-                by_col.setdefault(r["c"], []).append((r["x"], int(r["count"])))
+            pairs = _in_bracket_pairs(df, {c: (v[0], v[1]) for c, v in small.items()})
             for c, (lo, hi, below) in small.items():
                 n = n_of[c]
-                result[c] = _middle(sorted(by_col.get(c, [])), (n - 1) // 2 - below, n // 2 - below)
+                result[c] = _middle(sorted(pairs.get(c, [])), (n - 1) // 2 - below, n // 2 - below)
                 del brackets[c]
 
         if large:
-            lb = F.broadcast(_bracket_df(spark, {c: (v[0], v[1]) for c, v in large.items()}))
-            width = (F.col("hi") - F.col("lo"))
-            hist = (
-                long.join(lb, "c")
-                .where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-                .select("c", F.least(F.floor((F.col("x") - F.col("lo")) / width * bins), F.lit(bins - 1)).cast("int").alias("bin"))
-                .groupBy("c", "bin")
-                .count()
-                .collect()
-            )
+            names = list(large)
+            bin_exprs = []
+            for c in names:
+                lo, hi, _ = large[c]
+                x = _value(c)
+                b = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * bins), F.lit(bins - 1)).cast("int")
+                bin_exprs.append(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)),
+                                        F.struct(F.lit(c).alias("c"), b.alias("bin"))))
+            kept = F.filter(F.array(*bin_exprs), lambda e: e.isNotNull())
+            hist = (df.select(F.explode(kept).alias("p")).select("p.c", "p.bin")
+                    .groupBy("c", "bin").count().collect())
             counts_by: dict[str, dict[int, int]] = {}
             for r in hist:
                 counts_by.setdefault(r["c"], {})[r["bin"]] = int(r["count"])
-            for c, (lo, hi, below, _inside) in large.items():
+            for c, (lo, hi, below) in large.items():
                 n = n_of[c]
                 r_lo, r_hi = (n - 1) // 2, n // 2
                 acc = below
@@ -170,9 +166,7 @@ def exact_medians(
                     acc += cnt
                 w = (hi - lo) / bins
                 slack = abs(hi - lo) * 1e-9
-                new_lo = max(lo, lo + b_lo * w - slack)
-                new_hi = min(hi, lo + (b_hi + 1) * w + slack)
-                brackets[c] = (new_lo, new_hi)
+                brackets[c] = (max(lo, lo + b_lo * w - slack), min(hi, lo + (b_hi + 1) * w + slack))
     if brackets:
         raise RuntimeError(f"median selection did not converge for {sorted(brackets)}")
     return result

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ..session import ship_package
+
 
 @dataclass
 class ScalerStats:
@@ -141,6 +143,7 @@ class PCAModel:
 
     def project(self, array_col: Column | str) -> Column:
         """Centre and project an array<double> column; no whitening."""
+        ship_package()
         comps = self.components.T.copy()     # d x k
         mean = self.mean.copy()
         d, k = comps.shape
@@ -164,6 +167,7 @@ def fit_pca(df: DataFrame, array_col: str, columns: list[str], k: int, centre: b
     N - 1, in descending eigenvalue order, each signed so that its entry of largest
     absolute value is positive.
     """
+    ship_package(df.sparkSession)
     d = len(columns)
     stats = sum_arrays(df.select(array_col).mapInArrow(_gram_partials(array_col, d), "stats array<double>"))
     n = stats[0]

@@ -190,3 +190,49 @@ def parquet_sink(spark: SparkSession, data_dir: str, location: str | None = None
     stage.publish(rows, loc)
     stage.publish(rows, loc)
     return stage.read(spark, loc)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables registered as views;
+# the tests compare the jobs with them.
+
+CALENDAR_FEATURES_SQL = """
+SELECT txn_id,
+       CAST(isodow(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(txn_dt)) - 1 AS TINYINT) AS dow,
+       CAST(hour(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(txn_dt)) AS TINYINT) AS hour,
+       CAST(month(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(txn_dt)) AS TINYINT) AS month
+FROM payments
+"""
+
+CYCLIC_HOUR_SQL = """
+SELECT txn_id, CAST(h AS TINYINT) AS hour, sin(2 * pi() * h / 24) AS hour_sin, cos(2 * pi() * h / 24) AS hour_cos
+FROM (SELECT txn_id, hour(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(txn_dt)) AS h FROM payments)
+"""
+
+IMPUTE_CONSTANT_SQL = """
+SELECT txn_id, COALESCE(product_cd, 'missing') AS product_cd, COALESCE(card4, 'missing') AS card4,
+       COALESCE(card6, 'missing') AS card6, COALESCE(p_emaildomain, 'missing') AS p_emaildomain,
+       COALESCE(r_emaildomain, 'missing') AS r_emaildomain, COALESCE(m1, 'missing') AS m1,
+       COALESCE(m2, 'missing') AS m2, COALESCE(m3, 'missing') AS m3, COALESCE(m4, 'missing') AS m4,
+       COALESCE(m5, 'missing') AS m5, COALESCE(m6, 'missing') AS m6
+FROM payments
+"""
+
+JOIN_MATCH_AUDIT_SQL = """
+WITH f AS (SELECT txn_id, COUNT(*) AS fn FROM payments GROUP BY txn_id),
+     s AS (SELECT txn_id, COUNT(*) AS sn FROM identities GROUP BY txn_id),
+     b AS (SELECT f.fn, s.sn FROM f FULL OUTER JOIN s ON f.txn_id = s.txn_id)
+SELECT CAST(COALESCE(SUM(fn), 0) AS BIGINT) AS payment_rows,
+       CAST(COUNT(fn) AS BIGINT) AS payment_ids,
+       CAST(COUNT(CASE WHEN fn IS NOT NULL AND sn IS NOT NULL THEN 1 END) AS BIGINT) AS matched_ids,
+       CAST(COALESCE(SUM(sn), 0) AS BIGINT) AS identity_rows,
+       CAST(COALESCE(SUM(CASE WHEN fn IS NULL THEN sn END), 0) AS BIGINT) AS orphan_identity_rows,
+       CAST(COUNT(CASE WHEN sn >= 2 THEN 1 END) AS BIGINT) AS multi_identity_ids,
+       CAST(COALESCE(SUM(CASE WHEN fn IS NOT NULL THEN fn * COALESCE(sn, 1) END), 0) AS BIGINT) AS joined_rows
+FROM b
+"""
+
+LEFT_JOIN_SQL = """
+SELECT p.*, i.* EXCLUDE (txn_id)
+FROM new_payments p LEFT JOIN new_identities i ON p.txn_id = i.txn_id
+"""

@@ -203,3 +203,118 @@ def settings_report(scores: DataFrame, settings: DataFrame) -> DataFrame:
         out.append((sid, p1, p5, p10, prevalence, lift))
     return spark.createDataFrame(out, "setting_id bigint, p_at_1 double, p_at_5 double, p_at_10 double, "
                                       "prevalence double, lift double")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables registered as views;
+# the tests compare the jobs with them.
+
+_BLENDED_SQL = """
+blended AS (
+  SELECT txn_id, CAST(is_fraud AS BIGINT) AS is_fraud, iso_score, ae_score, gmm_score,
+         ((SELECT w_iso FROM weight_settings WHERE setting_id = 1) * iso_score
+          + (SELECT w_ae FROM weight_settings WHERE setting_id = 1) * ae_score)
+          + (SELECT w_gmm FROM weight_settings WHERE setting_id = 1) * gmm_score AS ensemble_score
+  FROM detector_scores
+),
+long AS (
+  SELECT 'iso_score' AS score_name, iso_score AS score, txn_id, is_fraud FROM blended
+  UNION ALL SELECT 'ae_score', ae_score, txn_id, is_fraud FROM blended
+  UNION ALL SELECT 'gmm_score', gmm_score, txn_id, is_fraud FROM blended
+  UNION ALL SELECT 'ensemble_score', ensemble_score, txn_id, is_fraud FROM blended
+),
+ranked AS (
+  SELECT score_name, is_fraud, ROW_NUMBER() OVER (PARTITION BY score_name ORDER BY score DESC, txn_id) AS r
+  FROM long
+),
+total AS (SELECT COUNT(*) AS n FROM detector_scores)
+"""
+
+ENSEMBLE_SCORE_SQL = "WITH " + _BLENDED_SQL + """
+SELECT txn_id, is_fraud, ensemble_score FROM blended
+"""
+
+PRECISION_AT_K_SQL = "WITH " + _BLENDED_SQL + """,
+cut AS (SELECT CAST(GREATEST(1, FLOOR(n * 0.01)) AS BIGINT) AS k FROM total)
+SELECT score_name, k, CAST(SUM(is_fraud) AS BIGINT) AS hits, SUM(is_fraud) / k AS precision
+FROM ranked, cut WHERE r <= k GROUP BY score_name, k
+"""
+
+PRECISION_TABLE_SQL = "WITH " + _BLENDED_SQL + """,
+cuts AS (
+  SELECT cut_pct, CAST(GREATEST(1, FLOOR(n * f)) AS BIGINT) AS k
+  FROM total, (VALUES (1, 0.01::DOUBLE), (5, 0.05::DOUBLE), (10, 0.10::DOUBLE)) AS c(cut_pct, f)
+)
+SELECT score_name, CAST(cut_pct AS INTEGER) AS cut_pct, k,
+       ROUND(SUM(CASE WHEN r <= k THEN is_fraud ELSE 0 END) / k, 6) AS precision
+FROM ranked, cuts GROUP BY score_name, cut_pct, k
+"""
+
+LIFT_AT_K_SQL = "WITH " + _BLENDED_SQL + """,
+p AS (
+  SELECT ROUND(SUM(is_fraud) / GREATEST(1, FLOOR(MAX(n) * 0.01)), 6) AS p_at_1
+  FROM ranked, total WHERE score_name = 'ensemble_score' AND r <= GREATEST(1, FLOOR(n * 0.01))
+),
+prev AS (SELECT AVG(CAST(is_fraud AS DOUBLE)) AS prevalence FROM detector_scores)
+SELECT prevalence, p_at_1, CASE WHEN prevalence = 0 THEN NULL ELSE p_at_1 / prevalence END AS lift FROM p, prev
+"""
+
+AVERAGE_PRECISION_SQL = "WITH " + _BLENDED_SQL + """,
+per_value AS (
+  SELECT score_name, score, COUNT(*) AS n, SUM(is_fraud) AS tp FROM long GROUP BY score_name, score
+),
+running AS (
+  SELECT score_name, tp,
+         SUM(tp) OVER (PARTITION BY score_name ORDER BY score DESC) AS cum_tp,
+         SUM(n) OVER (PARTITION BY score_name ORDER BY score DESC) AS cum_n
+  FROM per_value
+)
+SELECT score_name, CASE WHEN SUM(tp) = 0 THEN 0.0 ELSE SUM(tp * cum_tp / cum_n) / SUM(tp) END AS average_precision
+FROM running GROUP BY score_name
+"""
+
+REWEIGHT_ENSEMBLE_SQL = """
+WITH eff AS (
+  SELECT setting_id,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_iso / ((w_iso + w_ae) + w_gmm) ELSE w_iso END AS wi,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_ae / ((w_iso + w_ae) + w_gmm) ELSE w_ae END AS wa,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_gmm / ((w_iso + w_ae) + w_gmm) ELSE w_gmm END AS wg
+  FROM weight_settings
+)
+SELECT e.setting_id, d.txn_id, (e.wi * d.iso_score + e.wa * d.ae_score) + e.wg * d.gmm_score AS ensemble_score
+FROM detector_scores d JOIN eff e ON TRUE
+"""
+
+SCORED_FILE_REPORT_SQL = """
+WITH eff AS (
+  SELECT setting_id,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_iso / ((w_iso + w_ae) + w_gmm) ELSE w_iso END AS wi,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_ae / ((w_iso + w_ae) + w_gmm) ELSE w_ae END AS wa,
+         CASE WHEN normalise AND (w_iso + w_ae) + w_gmm <> 0 THEN w_gmm / ((w_iso + w_ae) + w_gmm) ELSE w_gmm END AS wg
+  FROM weight_settings
+),
+ranked AS (
+  SELECT e.setting_id, d.is_fraud,
+         ROW_NUMBER() OVER (PARTITION BY e.setting_id
+                            ORDER BY (e.wi * d.iso_score + e.wa * d.ae_score) + e.wg * d.gmm_score DESC, d.txn_id) AS r
+  FROM detector_scores d JOIN eff e ON TRUE
+),
+total AS (SELECT COUNT(*) AS n, AVG(CAST(is_fraud AS DOUBLE)) AS prevalence FROM detector_scores),
+p AS (
+  SELECT setting_id,
+         ROUND(SUM(CASE WHEN r <= GREATEST(1, FLOOR(n * 0.01)) THEN is_fraud ELSE 0 END) / GREATEST(1, FLOOR(n * 0.01)), 6) AS p_at_1,
+         ROUND(SUM(CASE WHEN r <= GREATEST(1, FLOOR(n * 0.05)) THEN is_fraud ELSE 0 END) / GREATEST(1, FLOOR(n * 0.05)), 6) AS p_at_5,
+         ROUND(SUM(CASE WHEN r <= GREATEST(1, FLOOR(n * 0.10)) THEN is_fraud ELSE 0 END) / GREATEST(1, FLOOR(n * 0.10)), 6) AS p_at_10
+  FROM ranked, total GROUP BY setting_id, n
+)
+SELECT setting_id, p_at_1, p_at_5, p_at_10, prevalence,
+       CASE WHEN prevalence = 0 THEN NULL ELSE p_at_1 / prevalence END AS lift
+FROM p, total
+"""
+
+TOP_FRACTION_SQL = "WITH " + _BLENDED_SQL + """,
+r AS (SELECT txn_id, is_fraud, ensemble_score,
+             ROW_NUMBER() OVER (ORDER BY ensemble_score DESC, txn_id) AS rank FROM blended)
+SELECT CAST(rank AS BIGINT) AS rank, txn_id, is_fraud, ensemble_score FROM r, total
+WHERE rank <= GREATEST(1, FLOOR(n * 0.01))
+"""

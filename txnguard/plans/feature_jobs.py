@@ -356,3 +356,84 @@ def zscore_lift(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> D
     lift = None if not prevalence else precision / prevalence
     return spark.createDataFrame([(res["n"], res["k"], res["hits"], precision, prevalence, lift)],
                                  "n bigint, k bigint, hits bigint, precision double, prevalence double, lift double")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over the input tables registered as views;
+# the tests compare the jobs with them.
+
+_PAYMENT_LEVELS_SQL = """
+long AS (
+  SELECT 'product_cd' AS column_name, product_cd AS level FROM payments
+  UNION ALL SELECT 'card4', card4 FROM payments
+  UNION ALL SELECT 'card6', card6 FROM payments
+  UNION ALL SELECT 'p_emaildomain', p_emaildomain FROM payments
+  UNION ALL SELECT 'r_emaildomain', r_emaildomain FROM payments
+  UNION ALL SELECT 'm1', m1 FROM payments
+  UNION ALL SELECT 'm2', m2 FROM payments
+  UNION ALL SELECT 'm3', m3 FROM payments
+  UNION ALL SELECT 'm4', m4 FROM payments
+  UNION ALL SELECT 'm5', m5 FROM payments
+  UNION ALL SELECT 'm6', m6 FROM payments
+),
+counts AS (
+  SELECT column_name, level, COUNT(*) AS row_count FROM long WHERE level IS NOT NULL GROUP BY column_name, level
+),
+freq AS (
+  SELECT column_name, level, CAST(row_count AS BIGINT) AS row_count,
+         row_count / SUM(row_count) OVER (PARTITION BY column_name) AS frequency
+  FROM counts
+)
+"""
+
+LEVEL_FREQUENCIES_SQL = "WITH " + _PAYMENT_LEVELS_SQL + "SELECT * FROM freq"
+
+RARE_LABEL_FIT_SQL = "WITH " + _PAYMENT_LEVELS_SQL + "SELECT column_name, level, frequency FROM freq WHERE frequency > 0.01"
+
+ZSCORE_LIFT_SQL = """
+WITH med AS (
+  SELECT median(amount) FILTER (WHERE NOT isnan(amount)) AS amount,
+         median(dist1) FILTER (WHERE NOT isnan(dist1)) AS dist1,
+         median(c1) FILTER (WHERE NOT isnan(c1)) AS c1,
+         median(c13) FILTER (WHERE NOT isnan(c13)) AS c13,
+         median(d1) FILTER (WHERE NOT isnan(d1)) AS d1
+  FROM payments
+),
+base AS (
+  SELECT p.txn_id, CAST(p.is_fraud AS BIGINT) AS is_fraud,
+         COALESCE(CASE WHEN isnan(p.amount) THEN NULL ELSE p.amount END, med.amount) AS f1,
+         COALESCE(CASE WHEN isnan(p.dist1) THEN NULL ELSE p.dist1 END, med.dist1) AS f2,
+         COALESCE(CASE WHEN isnan(p.c1) THEN NULL ELSE p.c1 END, med.c1) AS f3,
+         COALESCE(CASE WHEN isnan(p.c13) THEN NULL ELSE p.c13 END, med.c13) AS f4,
+         COALESCE(CASE WHEN isnan(p.d1) THEN NULL ELSE p.d1 END, med.d1) AS f5,
+         sin(2 * pi() * hour(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(p.txn_dt)) / 24) AS f6,
+         cos(2 * pi() * hour(TIMESTAMP '2017-11-30 00:00:00' + to_seconds(p.txn_dt)) / 24) AS f7,
+         COUNT(*) OVER (PARTITION BY p.product_cd) / COUNT(*) OVER () AS f8,
+         COUNT(*) OVER (PARTITION BY p.card4) / COUNT(*) OVER () AS f9,
+         COUNT(*) OVER (PARTITION BY p.p_emaildomain) / COUNT(*) OVER () AS f10
+  FROM payments p, med
+),
+st AS (
+  SELECT avg(f1) m1, avg(f2) m2, avg(f3) m3, avg(f4) m4, avg(f5) m5, avg(f6) m6, avg(f7) m7, avg(f8) m8, avg(f9) m9, avg(f10) m10,
+         stddev_pop(f1) s1, stddev_pop(f2) s2, stddev_pop(f3) s3, stddev_pop(f4) s4, stddev_pop(f5) s5,
+         stddev_pop(f6) s6, stddev_pop(f7) s7, stddev_pop(f8) s8, stddev_pop(f9) s9, stddev_pop(f10) s10
+  FROM base
+),
+z AS (
+  SELECT txn_id, is_fraud,
+         power((f1 - m1) / CASE WHEN s1 = 0 THEN 1 ELSE s1 END, 2) + power((f2 - m2) / CASE WHEN s2 = 0 THEN 1 ELSE s2 END, 2)
+       + power((f3 - m3) / CASE WHEN s3 = 0 THEN 1 ELSE s3 END, 2) + power((f4 - m4) / CASE WHEN s4 = 0 THEN 1 ELSE s4 END, 2)
+       + power((f5 - m5) / CASE WHEN s5 = 0 THEN 1 ELSE s5 END, 2) + power((f6 - m6) / CASE WHEN s6 = 0 THEN 1 ELSE s6 END, 2)
+       + power((f7 - m7) / CASE WHEN s7 = 0 THEN 1 ELSE s7 END, 2) + power((f8 - m8) / CASE WHEN s8 = 0 THEN 1 ELSE s8 END, 2)
+       + power((f9 - m9) / CASE WHEN s9 = 0 THEN 1 ELSE s9 END, 2) + power((f10 - m10) / CASE WHEN s10 = 0 THEN 1 ELSE s10 END, 2)
+         AS score
+  FROM base, st
+),
+ranked AS (SELECT is_fraud, ROW_NUMBER() OVER (ORDER BY score DESC, txn_id) AS r FROM z),
+total AS (SELECT COUNT(*) AS n, AVG(CAST(is_fraud AS DOUBLE)) AS prevalence FROM payments),
+top AS (SELECT SUM(is_fraud) AS hits FROM ranked, total WHERE r <= GREATEST(1, FLOOR(n * 0.01)))
+SELECT CAST(n AS BIGINT) AS n, CAST(GREATEST(1, FLOOR(n * 0.01)) AS BIGINT) AS k, CAST(COALESCE(hits, 0) AS BIGINT) AS hits,
+       COALESCE(hits, 0) / GREATEST(1, FLOOR(n * 0.01)) AS precision, prevalence,
+       CASE WHEN prevalence = 0 THEN NULL ELSE (COALESCE(hits, 0) / GREATEST(1, FLOOR(n * 0.01))) / prevalence END AS lift
+FROM total, top
+"""

@@ -45,3 +45,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Functions that run Python on executors (``pandas_udf``, ``mapInArrow``,
+    ``applyInPandas``) pickle references to this package's modules; the package
+    is zipped on the driver and distributed with ``addPyFile``.
+    """
+    import os
+    import shutil
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="txnguard-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out_dir, "txnguard"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
