@@ -11,7 +11,8 @@ def test_standardise_population_deviation(spark):
     assert [round(r.x, 6) for r in rows] == [-1.341641, -0.447214, 0.447214, 1.341641]
     assert all(r.c == 0.0 for r in rows)
     mm = df.select(*[e.alias(n) for e, n in zip(minmax_of_standardised(st, st.standardised()), ["x", "c"])]).collect()
-    assert [r.x for r in mm] == [0.0, 1 / 3, 2 / 3, 1.0] and all(r.c == 0.0 for r in mm)
+    assert [round(r.x, 12) for r in mm] == [0.0, round(1 / 3, 12), round(2 / 3, 12), 1.0]
+    assert all(r.c == 0.0 for r in mm)
 
 
 def test_minmax_not_clipped(spark):
