@@ -91,3 +91,25 @@ def test_grid_search_identical_scores_prefers_gmm(spark):
     best = grid_search_weights(df, "txn_id", "is_fraud")
     assert (best["w_iso"], best["w_ae"], best["w_gmm"]) == (0.0, 0.0, 1.0)
     assert best["candidates"] == 231 and best["precision"] == 1.0
+
+
+def test_grid_search_matches_brute_force(spark, tiny_dir):
+    import os
+
+    pdf = pd.read_parquet(os.path.join(tiny_dir, "detector_scores.parquet"))
+    n = len(pdf)
+    k = max(1, int(np.floor(n * 0.01)))
+    best = None
+    for i in range(21):
+        for j in range(21 - i):
+            g = 20 - i - j
+            b = (i / 20 * pdf["iso_score"] + j / 20 * pdf["ae_score"]) + g / 20 * pdf["gmm_score"]
+            order = pd.DataFrame({"b": b, "id": pdf["txn_id"], "y": pdf["is_fraud"]}).sort_values(
+                ["b", "id"], ascending=[False, True])
+            h = int(order["y"][:k].sum())
+            if best is None or h > best[0]:
+                best = (h, i / 20, j / 20, g / 20)
+    df = spark.read.parquet(os.path.join(tiny_dir, "detector_scores.parquet"))
+    for rows in (200_000, 300):
+        got = grid_search_weights(df, "txn_id", "is_fraud", sample_rows=rows)
+        assert (got["hits"], got["w_iso"], got["w_ae"], got["w_gmm"]) == best
