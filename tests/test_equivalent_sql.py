@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same input tables."""
+"""Each job against its equivalent SQL, run by DuckDB over the same input tables."""
 
 import math
 import os
@@ -56,7 +56,7 @@ def duck(tiny_dir):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, tiny_dir, duck, name, job, sql):
+def test_job_matches_equivalent_sql(spark, tiny_dir, duck, name, job, sql):
     df = job(spark, tiny_dir)
     got = _rows(df.collect())
     cur = duck.execute(sql)

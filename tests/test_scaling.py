@@ -34,6 +34,6 @@ def test_pca_matches_numpy(spark):
     for i, j in enumerate(order):
         v = vecs[:, j] * np.sign(vecs[np.argmax(np.abs(vecs[:, j])), j])
         assert np.allclose(model.components[i], v, atol=1e-8)
-    proj = np.array([r[0] for r in df.select(model.project("v")).collect()])
+    proj = np.array([r[0] for r in model.transform(df, "v", "p").select("p").collect()])
     assert np.allclose(proj.mean(axis=0), 0, atol=1e-9)
     assert np.allclose(proj.var(axis=0), vals[order] * (len(x) - 1) / len(x))

@@ -12,16 +12,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+import time
+import uuid
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.feature import PCAModel as MLPCAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from ..session import ship_package
+from ..session import ship_package, work_dir
 
 
 @dataclass
@@ -130,34 +134,56 @@ def sum_arrays(partials: DataFrame, col: str = "stats") -> np.ndarray:
     return out
 
 
+_PCA_IN = "_pca_in"
+_PCA_OUT = "_pca_out"
+
+
 @dataclass
 class PCAModel:
     columns: list[str]
     components: np.ndarray    # k x d, rows are unit eigenvectors
     variances: np.ndarray     # k eigenvalues of Z'Z / (N - 1)
     mean: np.ndarray          # d, the mean of the input rows (subtracted before projecting)
+    _ml: MLPCAModel | None = field(default=None, repr=False, compare=False)
 
     @property
     def k(self) -> int:
         return self.components.shape[0]
 
-    def project(self, array_col: Column | str) -> Column:
-        """Centre and project an array<double> column; no whitening."""
-        ship_package()
-        comps = self.components.T.copy()     # d x k
-        mean = self.mean.copy()
-        d, k = comps.shape
-
-        @pandas_udf("array<double>")
-        def _project(arr: pd.Series) -> pd.Series:
-            if len(arr) == 0:
-                return pd.Series([], dtype=object)
-            x = np.vstack(arr.to_numpy()).astype(np.float64).reshape(-1, d)
-            y = (x - mean) @ comps
-            return pd.Series(list(y))
-
-        col = F.col(array_col) if isinstance(array_col, str) else array_col
-        return _project(col)
+    def spark_model(self, spark, location: str | None = None) -> MLPCAModel:
+        """The components as a Spark ML ``PCAModel`` (JVM matrix-vector products).
+
+        The model is written in Spark ML's persistence layout (metadata JSON plus a
+        Parquet row holding the d x k matrix) and loaded back with ``PCAModel.load``.
+        """
+        if self._ml is not None:
+            return self._ml
+        loc = (location or work_dir(spark, "pca-model")).rstrip("/")
+        uid = f"PCA_{uuid.uuid4().hex[:12]}"
+        meta = {"class": "org.apache.spark.ml.feature.PCAModel", "timestamp": int(time.time() * 1000),
+                "sparkVersion": spark.version, "uid": uid,
+                "paramMap": {"inputCol": _PCA_IN, "k": int(self.k), "outputCol": _PCA_OUT},
+                "defaultParamMap": {"outputCol": f"{uid}__output"}}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{loc}/metadata")
+        d = self.components.shape[1]
+        pc = DenseMatrix(d, self.k, self.components.ravel().tolist())
+        spark.createDataFrame([(pc, DenseVector(self.variances.tolist()))], ["pc", "explainedVariance"]) \
+            .coalesce(1).write.parquet(f"{loc}/data")
+        self._ml = MLPCAModel.load(loc)
+        return self._ml
+
+    def transform(self, df: DataFrame, array_col: str, out_col: str, location: str | None = None) -> DataFrame:
+        """Add ``out_col``: the centred rows of ``array_col`` projected on the components; no whitening."""
+        model = self.spark_model(df.sparkSession, location)
+        d = self.components.shape[1]
+        x = F.col(array_col)
+        centred = F.array(*[x[j] - F.lit(float(self.mean[j])) if self.mean[j] != 0.0 else x[j] for j in range(d)])
+        with_in = df.withColumn(_PCA_IN, array_to_vector(centred))
+        out = model.transform(with_in)
+        return out.withColumn(out_col, vector_to_array(F.col(_PCA_OUT))).drop(_PCA_IN, _PCA_OUT)
+
+    def project_numpy(self, x: np.ndarray) -> np.ndarray:
+        return (x - self.mean) @ self.components.T
 
 
 def fit_pca(df: DataFrame, array_col: str, columns: list[str], k: int, centre: bool = True) -> PCAModel:

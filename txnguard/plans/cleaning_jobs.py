@@ -192,7 +192,7 @@ def parquet_sink(spark: SparkSession, data_dir: str, location: str | None = None
     return stage.read(spark, loc)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements of the same results over the input tables registered as views;
 # the tests compare the jobs with them.
 

@@ -75,7 +75,7 @@ class Detectors:
         z = F.array(*state.standardised())
         scaled = F.array(*state.scaled())
         feats = prep.select(*keep, z.alias("_z"), scaled.alias("_s"))
-        feats = feats.select(*keep, state.pca.project("_z").alias("_p"), "_s")
+        feats = state.pca.transform(feats, "_z", "_p").select(*keep, "_p", "_s")
         return feats.select(
             *keep,
             self.forest.score_column("_p").alias("iso_score"),
@@ -149,7 +149,7 @@ def training_inputs(state: FeatureState, cleaned: DataFrame) -> DataFrame:
     z = F.array(*state.standardised())
     s = F.array(*state.scaled())
     feats = prep.select(KEY, F.col(LABEL).cast("long").alias(LABEL), z.alias("_z"), s.alias("scaled"))
-    return feats.select(KEY, LABEL, state.pca.project("_z").alias("pca"), "scaled")
+    return state.pca.transform(feats, "_z", "pca").select(KEY, LABEL, "pca", "scaled")
 
 
 def fit_forest(inputs: DataFrame, cfg: DetectorSettings) -> IsolationForestModel:

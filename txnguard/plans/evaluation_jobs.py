@@ -205,7 +205,7 @@ def settings_report(scores: DataFrame, settings: DataFrame) -> DataFrame:
                                       "prevalence double, lift double")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements of the same results over the input tables registered as views;
 # the tests compare the jobs with them.
 

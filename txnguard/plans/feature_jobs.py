@@ -180,7 +180,7 @@ def pca_fit(spark: SparkSession, data_dir: str, state_location: str | None = Non
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     z, model = _pca(spark, data_dir)
-    return z.select(KEY, model.project("z").alias("pca"))
+    return model.transform(z, "z", "pca").select(KEY, "pca")
 
 
 class ScaleReduce:
@@ -358,7 +358,7 @@ def zscore_lift(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> D
                                  "n bigint, k bigint, hits bigint, precision double, prevalence double, lift double")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 # DuckDB statements of the same results over the input tables registered as views;
 # the tests compare the jobs with them.
 
@@ -437,3 +437,63 @@ SELECT CAST(n AS BIGINT) AS n, CAST(GREATEST(1, FLOOR(n * 0.01)) AS BIGINT) AS k
        CASE WHEN prevalence = 0 THEN NULL ELSE (COALESCE(hits, 0) / GREATEST(1, FLOOR(n * 0.01))) / prevalence END AS lift
 FROM total, top
 """
+
+
+# --------------------------------------------------------------------------- drift
+
+
+def drift_rows(train: DataFrame, new: DataFrame, names: list[str], bins: int = 10,
+               accuracy: int = 10_000, eps: float = 1e-4) -> DataFrame:
+    """Per feature: mean and deviation in both windows and the population stability index.
+
+    ``train`` and ``new`` hold a ``features`` array in the order of ``names``.  Bin
+    edges are the training deciles (from a mergeable sketch); both windows are
+    counted per (feature, bin) with one partial aggregation each, so only
+    features x bins rows are shuffled.  PSI = sum over bins of
+    (q - p) * ln(q / p), with shares floored at ``eps``.
+    """
+    spark = train.sparkSession
+    d = len(names)
+    qs = [b / bins for b in range(1, bins)]
+    edge_row = train.agg(*[F.percentile_approx(F.col("features")[i], qs, accuracy).alias(f"e{i}")
+                           for i in range(d)]).collect()[0]
+    edges = [sorted(set(edge_row[f"e{i}"] or [])) for i in range(d)]
+
+    def binned(df: DataFrame, side: str) -> DataFrame:
+        cells = []
+        for i in range(d):
+            x = F.col("features")[i]
+            b = F.lit(0)
+            for e in edges[i]:
+                b = b + F.when(x > F.lit(float(e)), 1).otherwise(0)
+            cells.append(F.struct(F.lit(i).alias("f"), b.alias("bin"), x.alias("x")))
+        long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.f", "c.bin", "c.x")
+        return long.groupBy("f", "bin").agg(F.count(F.lit(1)).alias(f"n_{side}"),
+                                            F.sum("x").alias(f"s_{side}"), F.sum(F.col("x") * F.col("x")).alias(f"q_{side}"))
+
+    cells = binned(train, "t").join(binned(new, "n"), ["f", "bin"], "full_outer").fillna(0)
+    totals = cells.groupBy("f").agg(
+        F.sum("n_t").alias("nt"), F.sum("n_n").alias("nn"), F.sum("s_t").alias("st"), F.sum("s_n").alias("sn"),
+        F.sum("q_t").alias("qt"), F.sum("q_n").alias("qn"))
+    joined = cells.join(F.broadcast(totals), "f")
+    p = F.greatest(F.col("n_t") / F.col("nt"), F.lit(eps))
+    q = F.greatest(F.col("n_n") / F.col("nn"), F.lit(eps))
+    psi = joined.groupBy("f").agg(F.sum((q - p) * F.log(q / p)).alias("psi"))
+    name_df = F.broadcast(spark.createDataFrame(list(enumerate(names)), "f int, feature string"))
+    stats = totals.select(
+        "f",
+        (F.col("st") / F.col("nt")).alias("train_mean"),
+        F.sqrt(F.greatest(F.col("qt") / F.col("nt") - (F.col("st") / F.col("nt")) ** 2, F.lit(0.0))).alias("train_sd"),
+        (F.col("sn") / F.col("nn")).alias("new_mean"),
+        F.sqrt(F.greatest(F.col("qn") / F.col("nn") - (F.col("sn") / F.col("nn")) ** 2, F.lit(0.0))).alias("new_sd"),
+    )
+    return (stats.join(psi, "f").join(name_df, "f")
+            .select(F.col("f").alias("position"), "feature", "train_mean", "train_sd", "new_mean", "new_sd", "psi"))
+
+
+def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature drift from the training window to the new window, on the raw (unscaled) features."""
+    tr = prepare_training(spark, data_dir, pca_components=None)
+    train = tr.state.transform(tr.cleaned, chain="raw")
+    new = tr.state.transform(new_joined(spark, data_dir), chain="raw")
+    return drift_rows(train, new, tr.state.features)

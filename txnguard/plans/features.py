@@ -122,7 +122,7 @@ class FeatureState:
             raise RuntimeError("feature state has no principal components")
         z = self.transform(df, keep, chain="standardised")
         keep = keep if keep is not None else [self.key]
-        return z.select(*keep, self.pca.project("features").alias("pca"))
+        return self.pca.transform(z, "features", "pca").select(*keep, "pca")
 
     # ---------------------------------------------------------------- persist
     def save(self, spark: SparkSession, location: str) -> None:
@@ -222,8 +222,8 @@ def fit_features(
 ) -> FeatureState:
     """Fit the whole feature state on processed-stage rows.
 
-    The key and the label are never features (unless listed explicitly elsewhere);
-    the reference behaviour of feeding them to the detectors is deliberately not kept.
+    The key and the label are never features: a label inside the features would
+    leak into every detector score.
     """
     timed = cleaned.select("*", *tf.time_feature_columns(F.col(time_col), epoch))
     categorical = cleaning.categorical_columns(cleaned)
@@ -231,7 +231,9 @@ def fit_features(
     grouped = grouper.transform(timed)
     encoder = FrequencyEncoder.fit(grouped, categorical)
     drop = {key, *(x for x in (label,) if x)} | set(exclude)
-    numeric = [c for c in cleaning.numeric_columns(timed) if c not in drop]
+    # a column without any value in training stays NULL after cleaning and cannot be a feature
+    empty = {c for c, v in clean_state.fills.values.items() if v is None}
+    numeric = [c for c in cleaning.numeric_columns(timed) if c not in drop and c not in empty]
     features = numeric + encoder.output_columns()
     encoded = encoder.transform(grouped)
     scaler = ScalerStats.fit(encoded, features)

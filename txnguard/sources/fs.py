@@ -29,18 +29,30 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a temporary sibling, then rename."""
+    """Create a small text file: write a temporary sibling, then rename it into place.
+
+    An existing file is never replaced; writers that need "latest wins" create a
+    new, ordered name instead.
+    """
     fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), "." + hpath.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
     if not fs.rename(tmp, hpath):
         raise OSError(f"could not publish {path}")
 

@@ -1,17 +1,18 @@
 """Stage tables that are published only when complete.
 
 A stage location is a folder.  Each write goes to a new version sub-folder; only
-after Spark has committed every file does a small ``_CURRENT`` pointer (written
-atomically by rename) name that version.  Readers follow the pointer, so:
+after Spark has committed every file is a small marker named after the version
+created under ``_published/`` (atomically, by rename).  Version names sort by
+time, and readers take the newest published version whose files are committed:
 
 * a reader never sees a half-written stage,
-* a run stopped mid-write leaves no pointer change, so the stage counts as absent
+* a run stopped mid-write publishes no marker, so the stage counts as absent
   (or keeps its previous complete version),
 * overwriting publishes the new version in one step; the data read back is one
   copy, never two.
 
-Earlier versions are left in place for readers that still hold them; a retention
-job may remove them.
+Nothing is deleted or replaced: earlier versions stay in place for readers that
+still hold them, and a retention job may remove them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from . import fs
 
 log = logging.getLogger(__name__)
 
-POINTER = "_CURRENT"
+PUBLISHED = "_published"
 
 
 def _version_name() -> str:
@@ -40,20 +41,20 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     loc = location.rstrip("/")
     version = _version_name()
     df.write.format(fmt).save(f"{loc}/{version}")
-    fs.write_text(spark, f"{loc}/{POINTER}", version)
+    fs.write_text(spark, f"{loc}/{PUBLISHED}/{version}", version)
     return f"{loc}/{version}"
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
     """Path of the published, complete version, or None when the stage is absent."""
     loc = location.rstrip("/")
-    name = fs.read_text(spark, f"{loc}/{POINTER}")
-    if not name:
-        return None
-    path = f"{loc}/{name.strip()}"
-    if not fs.exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return path
+    for name in reversed(fs.list_files(spark, f"{loc}/{PUBLISHED}")):
+        if name.startswith("."):
+            continue
+        path = f"{loc}/{name}"
+        if fs.exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:
