@@ -30,6 +30,7 @@ from ..operators.autoencoder import AEParams, AutoencoderModel, fit_autoencoder
 from ..operators.iforest import IsolationForestModel, fit_isolation_forest
 from ..operators.mixture import DiagonalGMM, fit_diagonal_gmm, kmeans_start
 from ..operators.search import grid_search_weights
+from ..session import spread
 from ..sources import fs
 from ..sources import weights as wio
 from ..sources.tables import KEY, LABEL
@@ -71,7 +72,7 @@ class Detectors:
     # ---------------------------------------------------------------- scoring
     def score(self, state: FeatureState, rows: DataFrame, keep: list[str]) -> DataFrame:
         """iso_score, ae_score and gmm_score for each row, from raw (joined) rows."""
-        prep = state.prepared(rows)
+        prep = state.prepared(spread(rows))
         z = F.array(*state.standardised())
         scaled = F.array(*state.scaled())
         feats = prep.select(*keep, z.alias("_z"), scaled.alias("_s"))
@@ -145,7 +146,7 @@ class TrainResult:
 
 def training_inputs(state: FeatureState, cleaned: DataFrame) -> DataFrame:
     """(txn_id, is_fraud, pca, scaled) for every processed training row."""
-    prep = state.prepared(cleaned)
+    prep = state.prepared(spread(cleaned))
     z = F.array(*state.standardised())
     s = F.array(*state.scaled())
     feats = prep.select(KEY, F.col(LABEL).cast("long").alias(LABEL), z.alias("_z"), s.alias("scaled"))

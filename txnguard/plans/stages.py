@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning
 from ..operators.joins import left_join
 from ..sources import stage
+from ..session import spread
 from ..sources.tables import KEY
 
 log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def build_joined_stage(
     spark = fact.sparkSession
 
     def build() -> DataFrame:
-        return joined_rows(fact, side, key)
+        return spread(joined_rows(fact, side, key))
 
     rows, built = stage.build_or_reuse(spark, location, build, refresh=refresh)
     if log_counts:
@@ -88,5 +89,5 @@ def build_processed_stage(
     """Joined stage first (reused when complete), then the processed stage, published."""
     joined, _ = build_joined_stage(fact, side, f"{stage_root}/joined", key, refresh=refresh)
     cleaned, state = clean(joined, key)
-    stage.publish(cleaned, f"{stage_root}/processed")
+    stage.publish(spread(cleaned), f"{stage_root}/processed")
     return stage.read(spark, f"{stage_root}/processed"), state

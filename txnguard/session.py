@@ -72,3 +72,20 @@ def ship_package(spark: SparkSession | None = None) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread(df, min_partitions: int | None = None):
+    """At least one partition per core before CPU-heavy work or a stage write.
+
+    Small inputs often arrive as one file (one partition) and adaptive execution
+    coalesces small shuffles into one partition; per-row NumPy scoring or EM steps
+    would then run on a single core.  Frames that already have enough partitions
+    (any large table) are returned unchanged, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    n = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n)
