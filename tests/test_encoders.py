@@ -28,3 +28,17 @@ def test_levels_compare_exactly(spark):
     df = spark.createDataFrame([("WEB",), ("WEB ",), ("web",), ("WEB",), (None,)], "c string")
     rows = {r.level: (r.row_count, r.frequency) for r in level_frequencies(df, ["c"]).collect()}
     assert rows == {"WEB": (2, 0.5), "WEB ": (1, 0.25), "web": (1, 0.25)}
+
+
+def test_one_pass_fit_equals_two_pass_fit(spark):
+    from txnguard.operators.encoders import fit_grouping_and_frequencies
+
+    rows = [("a",)] * 50 + [("b",)] * 30 + [("c",)] * 1 + [(None,)] * 19 + [("d",)] * 1
+    df = spark.createDataFrame(rows, "c string")
+    g1 = RareLevelGrouper.fit(df, ["c"], 0.01)
+    e1 = FrequencyEncoder.fit(g1.transform(df), ["c"])
+    g2, e2 = fit_grouping_and_frequencies(df, ["c"], 0.01)
+    assert g1.kept == g2.kept
+    assert e1.freqs.keys() == e2.freqs.keys()
+    for k, v in e1.freqs["c"].items():
+        assert abs(e2.freqs["c"][k] - v) < 1e-15

@@ -113,3 +113,20 @@ def test_grid_search_matches_brute_force(spark, tiny_dir):
     for rows in (200_000, 300):
         got = grid_search_weights(df, "txn_id", "is_fraud", sample_rows=rows)
         assert (got["hits"], got["w_iso"], got["w_ae"], got["w_gmm"]) == best
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    pdf, df = _scores(spark, seed=11)
+    a = ranking.hits_at_fractions(df.repartition(1), "s", "id", "y", [0.01, 0.1])
+    b = ranking.hits_at_fractions(df.repartition(7), "s", "id", "y", [0.01, 0.1])
+    assert [(r["k"], r["hits"]) for r in a] == [(r["k"], r["hits"]) for r in b]
+    ap1 = ranking.average_precision(df.repartition(1), "s", "y").first()[0]
+    ap7 = ranking.average_precision(df.repartition(7), "s", "y").first()[0]
+    assert abs(ap1 - ap7) < 1e-12
+
+
+def test_ranking_plan_never_gathers_rows_in_one_partition(spark):
+    _, df = _scores(spark, seed=12)
+    ranked = ranking.ordered_positions(df, [F.col("s").desc(), F.col("id").asc()], sums=["y"])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan

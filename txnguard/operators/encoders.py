@@ -117,6 +117,43 @@ class FrequencyEncoder:
         return df.select("*", *[self.column(c).alias(f"{c}_freq") for c in self.freqs])
 
 
+def fit_grouping_and_frequencies(df: DataFrame, cols: list[str], threshold: float = DEFAULT_THRESHOLD
+                                 ) -> tuple[RareLevelGrouper, FrequencyEncoder]:
+    """Rare-level grouping and the frequency encoding of the grouped levels from ONE aggregate.
+
+    A kept level keeps its own count; every other value, NULL included, falls into
+    ``__rare__``, whose count is the column's row total minus the kept counts.  So
+    the grouped frequencies follow from the raw level counts without a second pass.
+    Only kept levels (at most 1/threshold per column) reach the driver.
+    """
+    counts = level_counts(df, cols, include_null=True)
+    totals = counts.groupBy("column_name").agg(
+        F.sum("row_count").alias("_rows"),
+        F.sum(F.when(F.col("level").isNotNull(), F.col("row_count")).otherwise(0)).alias("_non_null"))
+    kept_rows = (
+        counts.join(F.broadcast(totals), "column_name")
+        .where(F.col("level").isNotNull() & (F.col("row_count") / F.col("_non_null") > F.lit(threshold)))
+        .select("column_name", "level", "row_count", "_rows")
+        .collect()
+    )
+    row_totals = {r["column_name"]: int(r["_rows"]) for r in totals.collect()}
+    kept: dict[str, list[str]] = {c: [] for c in cols}
+    freqs: dict[str, dict[str, float]] = {c: {} for c in cols}
+    kept_sum: dict[str, int] = {c: 0 for c in cols}
+    for r in kept_rows:
+        c = r["column_name"]
+        kept[c].append(r["level"])
+        freqs[c][r["level"]] = r["row_count"] / r["_rows"]
+        kept_sum[c] += int(r["row_count"])
+    for c in cols:
+        total = row_totals.get(c, 0)
+        rare = total - kept_sum[c]
+        if total and rare > 0:
+            freqs[c][RARE_TOKEN] = rare / total
+    grouper = RareLevelGrouper({c: sorted(v) for c, v in kept.items()}, threshold)
+    return grouper, FrequencyEncoder(freqs)
+
+
 def frequency_state_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     """(column_name, level, row_count, frequency) of an already grouped table (no NULL levels remain)."""
     counts = level_counts(df, cols)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions import time as tf
 from ..operators import cleaning
-from ..operators.encoders import RARE_TOKEN, FrequencyEncoder, RareLevelGrouper
+from ..operators.encoders import RARE_TOKEN, FrequencyEncoder, RareLevelGrouper, fit_grouping_and_frequencies
 from ..operators.scaling import PCAModel, ScalerStats, fit_pca, minmax_of_standardised
 from ..sources import fs
 from ..sources.tables import KEY, LABEL, TIME
@@ -227,9 +227,8 @@ def fit_features(
     """
     timed = cleaned.select("*", *tf.time_feature_columns(F.col(time_col), epoch))
     categorical = cleaning.categorical_columns(cleaned)
-    grouper = RareLevelGrouper.fit(timed, categorical, threshold)
+    grouper, encoder = fit_grouping_and_frequencies(timed, categorical, threshold)
     grouped = grouper.transform(timed)
-    encoder = FrequencyEncoder.fit(grouped, categorical)
     drop = {key, *(x for x in (label,) if x)} | set(exclude)
     # a column without any value in training stays NULL after cleaning and cannot be a feature
     empty = {c for c, v in clean_state.fills.values.items() if v is None}
