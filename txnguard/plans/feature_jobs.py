@@ -334,13 +334,22 @@ def zscore_lift(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> D
     hour = tf.hour_of_day(tf.offset_timestamp(F.col(TIME)))
     base = base.select("*", tf.hour_sin(hour).alias("hour_sin"), tf.hour_cos(hour).alias("hour_cos"))
     counts = encoders.level_counts(base, list(ZSCORE_CATEGORICAL), include_null=True)
-    n_rows = base.count()
-    shares = counts.select("column_name", "level", (F.col("row_count") / F.lit(n_rows)).alias("share"))
-    n_levels = shares.count()
+    share_limit = 1_000_000
+    level_rows = counts.limit(share_limit + 1).collect()
+    if len(level_rows) <= share_limit:
+        # one aggregate, brought back once (size checked) and broadcast to the three joins
+        n_rows = sum(r["row_count"] for r in level_rows if r["column_name"] == ZSCORE_CATEGORICAL[0])
+        shares = spark.createDataFrame([(r["column_name"], r["level"], r["row_count"] / n_rows) for r in level_rows],
+                                       "column_name string, level string, share double")
+        small = True
+    else:
+        n_rows = base.count()
+        shares = counts.select("column_name", "level", (F.col("row_count") / F.lit(n_rows)).alias("share"))
+        small = False
     for c in ZSCORE_CATEGORICAL:
         side = shares.where(F.col("column_name") == c).select(F.col("level").alias(f"_{c}_lvl"),
                                                                F.col("share").alias(f"{c}_share"))
-        if n_levels <= 1_000_000:
+        if small:
             side = F.broadcast(side)
         base = base.join(side, base[c].eqNullSafe(side[f"_{c}_lvl"]), "left").drop(f"_{c}_lvl")
     feats = [*ZSCORE_NUMERIC, "hour_sin", "hour_cos", *[f"{c}_share" for c in ZSCORE_CATEGORICAL]]
