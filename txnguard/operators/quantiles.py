@@ -99,6 +99,9 @@ def exact_medians(
             continue
         brackets[c] = (float(stats[f"q{i}"][0]), float(stats[f"q{i}"][1]))
 
+    if brackets:
+        _first_round(df, brackets, n_of, full, result, collect_limit)
+
     for _ in range(max_rounds):
         if not brackets:
             break
@@ -172,6 +175,47 @@ def exact_medians(
     return result
 
 
+def _first_round(df: DataFrame, brackets: dict, n_of: dict, full: dict, result: dict, collect_limit: int) -> None:
+    """Count below each bracket and collect the in-bracket values in ONE pass.
+
+    Rows below a bracket are grouped into one counter row per column; rows inside
+    it into (value, count) pairs; rows above it are dropped.  The collect is capped:
+    when the pairs exceed the budget, nothing is decided here and the caller's
+    count-then-collect rounds take over.  Columns whose bracket misses a middle
+    rank are widened to their full range.
+    """
+    names = list(brackets)
+    entries = []
+    for c in names:
+        lo, hi = brackets[c]
+        x = _value(c)
+        entries.append(
+            F.when(x < F.lit(lo), F.struct(F.lit(c).alias("c"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("x")))
+            .when(x <= F.lit(hi), F.struct(F.lit(c).alias("c"), F.lit(1).alias("k"), x.alias("x"))))
+    kept = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    budget = collect_limit * len(names) + len(names)
+    rows = (df.select(F.explode(kept).alias("p")).select("p.c", "p.k", "p.x")
+            .groupBy("c", "k", "x").count().limit(budget + 1).collect())
+    if len(rows) > budget:
+        return
+    below = {c: 0 for c in names}
+    pairs: dict[str, list[tuple[float, int]]] = {c: [] for c in names}
+    for r in rows:
+        if r["k"] == 0:
+            below[r["c"]] = int(r["count"])
+        else:
+            pairs[r["c"]].append((r["x"], int(r["count"])))
+    for c in names:
+        n = n_of[c]
+        r_lo, r_hi = (n - 1) // 2, n // 2
+        inside = sum(cnt for _, cnt in pairs[c])
+        if below[c] <= r_lo and r_hi < below[c] + inside:
+            result[c] = _middle(sorted(pairs[c]), r_lo - below[c], r_hi - below[c])
+            del brackets[c]
+        else:
+            brackets[c] = full[c]
+
+
 def _middle(values: list[tuple[float, int]], r_lo: int, r_hi: int) -> float:
     """Mean of the values at 0-based ranks r_lo and r_hi of a sorted (value, count) list."""
     acc = 0
