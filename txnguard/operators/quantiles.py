@@ -6,8 +6,10 @@ distributed selection:
 
 1. one aggregate per column gives the count, min, max and a narrow bracket
    around the middle rank from ``percentile_approx`` (a mergeable sketch);
-2. one pass counts the values below and inside each bracket and checks that both
-   middle ranks fall inside; a bracket that fails is widened to [min, max];
+2. one pass counts the values below each bracket and groups the values inside it
+   into (value, count) pairs under a capped collect; when both middle ranks fall
+   inside, the median is read off at once (the usual case); a bracket that misses
+   is widened to [min, max], and an over-budget collect falls back to counting;
 3. while a bracket still holds more than ``collect_limit`` values, a histogram of
    ``bins`` equal-width bins narrows it to the bins holding the middle ranks;
 4. the few ``(value, count)`` pairs left inside each bracket are brought to the
