@@ -69,6 +69,9 @@ class Words:
     ends: np.ndarray
     data: bytes
 
+    def data_bytes(self) -> np.ndarray:
+        return np.frombuffer(self.data, dtype=np.uint8)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
