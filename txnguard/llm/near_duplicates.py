@@ -5,9 +5,10 @@
 2. Groups of registers are keys.  Documents that share a key are compared by the joint
    likelihood of their registers; only pairs that may reach the similarity go on.
 3. Their links are confirmed on the full sets.  The first pass checks a few likely links
-   for each document, which ties most groups together.  The second checks every possible
-   pair whose ends are still apart, so no link between components is left out, and a group
-   of n mutual copies costs about n checks instead of n squared.
+   for each document, which ties most groups together.  The second brings the full sets of
+   the rest to their keys and checks every possible pair whose ends are still apart.  So no
+   link between components is left out, a group of n mutual copies costs about n checks
+   instead of n squared, and a key never returns more links than it has documents.
 
 With 16 keys of 4 registers, a pair at the similarity 0.85 shares no key with a probability
 of 7 in a million.  Keys shared by more than ``BLOCK`` documents are split into pairs of
@@ -62,105 +63,140 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ], ["node", "shingles"])
 
 
-def _possible_pairs(rows: pa.Table, apart_only: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs with equal keys that may reach the similarity.
+def _possible_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions and estimates of the pairs with one key and two roots that may reach the similarity.
 
-    With ``apart_only`` all pairs between different roots, else for each row its likeliest
-    partner and its link to the row with most partners under that key.
+    A pair that shares several keys is returned for the first of them only.
     """
-    key, sizes = rows["key"].to_numpy(), rows["n_shingles"].to_numpy()
+    key, sizes, roots = rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), rows["root"].to_pandas().to_numpy()
     registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(len(key), -1)
-    roots = rows["root"].to_numpy() if apart_only else None
-    cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-    group = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
-    end = cuts[1:][group]
+    parts, number = registers[:, : KEYS * KEY_REGISTERS].copy().view(np.uint64), rows["number"].to_numpy()
+    end = np.searchsorted(key, key, side="right")
     similarity = SIMILARITY_PERCENT / 100
     fewest = sketches.REGISTERS * similarity - (DEVIATIONS + 1) * np.sqrt(
         sketches.REGISTERS * similarity * (1 - similarity))
-    left, right, likely = [], [], []
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     at, distance = np.arange(len(key)), 1
     while len(at := at[at + distance < end[at]]):
-        a, b = at, at + distance
-        if apart_only:
-            a, b = a[roots[at] != roots[at + distance]], b[roots[at] != roots[at + distance]]
+        a = at[roots[at] != roots[at + distance]]
+        b = a + distance
         near = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * SIMILARITY_PERCENT
         a, b = a[near], b[near]
         near = (registers[a] == registers[b]).sum(axis=1) >= fewest
         a, b = a[near], b[near]
+        first = (parts[a] == parts[b]).argmax(axis=1) == number[a]
+        a, b = a[first], b[first]
         possible, estimate = sketches.may_reach(registers[a], registers[b], sizes[a], sizes[b],
                                                 similarity, DEVIATIONS)
-        left.append(a[possible])
-        right.append(b[possible])
-        likely.append(estimate[possible])
+        found.append((a[possible], b[possible], estimate[possible]))
         distance += 1
-    if not left:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    a, b, estimate = np.concatenate(left), np.concatenate(right), np.concatenate(likely)
-    if apart_only or not len(a):
-        return a, b
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+
+def _likely_links(rows: pa.Table) -> pa.RecordBatch:
+    """For each node its likeliest partner, and its link to the node with most partners under the key."""
+    a, b, estimate = _possible_pairs(rows)
     ends, partners = np.concatenate((a, b)), np.concatenate((b, a))
     order = np.lexsort((-np.concatenate((estimate, estimate)), ends))
-    best = order[np.concatenate(([True], ends[order][1:] != ends[order][:-1]))]
-    links = np.bincount(ends, minlength=len(key))
-    order = np.lexsort((-links, group))
-    hub = order[cuts[:-1]][group]
+    best = order[np.flatnonzero(np.diff(ends[order], prepend=-1))]
+    key = rows["key"].to_numpy()
+    cuts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    group = np.searchsorted(cuts, np.arange(len(key)), side="right") - 1
+    hub = np.lexsort((-np.bincount(ends, minlength=len(key)), group))[cuts][group]
     to_hub = (a == hub[a]) | (b == hub[b])
-    return np.concatenate((ends[best], a[to_hub])), np.concatenate((partners[best], b[to_hub]))
-
-
-def _compare(apart_only: bool):
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: pa.Table) -> pa.RecordBatch:
-            a, b = _possible_pairs(rows, apart_only)
-            nodes = rows["node"].combine_chunks()
-            return pa.RecordBatch.from_arrays([nodes.take(pa.array(a)), nodes.take(pa.array(b))], ["a", "b"])
-
+    return _links(rows, np.concatenate((ends[best], a[to_hub])), np.concatenate((partners[best], b[to_hub])))
+
+
+def _links(rows: pa.Table, a: np.ndarray | list[int], b: np.ndarray | list[int]) -> pa.RecordBatch:
+    nodes = rows["node"].combine_chunks()
+    return pa.RecordBatch.from_arrays([nodes.take(pa.array(a, pa.int64())), nodes.take(pa.array(b, pa.int64()))], ["a", "b"])
+
+
+def _undecided(rows: pa.Table) -> pa.RecordBatch:
+    """The rows that are part of any possible pair, each once."""
+    a, b, _ = _possible_pairs(rows)
+    at = pa.array(np.unique(np.concatenate((a, b))))
+    return rows.select(["node", "key", "number"]).take(at).combine_chunks().to_batches(max_chunksize=None)[0] if len(
+        at) else pa.RecordBatch.from_pylist([], rows.select(["node", "key", "number"]).schema)
+
+
+def _confirmed_links(rows: pa.Table) -> pa.RecordBatch:
+    """Links between different roots, confirmed on the full sets; a link that closes a circle is left out."""
+    a, b, estimate = _possible_pairs(rows)
+    sets = {i: rows["shingles"][i].values.to_numpy().view(np.uint64) for i in np.unique(np.concatenate((a, b))).tolist()}
+    roots = rows["root"].to_pylist()
+    above = {r: r for r in roots}
+
+    def top(x):
+        while above[x] != x:
+            above[x] = x = above[above[x]]
+        return x
+
+    links = []
+    for i in np.argsort(-estimate, kind="stable").tolist():
+        x, y = int(a[i]), int(b[i])
+        if top(roots[x]) == top(roots[y]):
+            continue
+        place = sets[y].searchsorted(sets[x])
+        common = int((sets[y].take(place, mode="clip") == sets[x]).sum())
+        if 100 * common >= SIMILARITY_PERCENT * (len(sets[x]) + len(sets[y]) - common):
+            above[top(roots[x])] = top(roots[y])
+            links.append((x, y))
+    return _links(rows, [x for x, _ in links], [y for _, y in links])
+
+
+def _for_whole_keys(work):
+    """Apply ``work`` to rows sorted by key, never splitting the rows of a key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # rows of a key that may go on in the next batch
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([held, rows]).combine_chunks() if held is not None else rows
+            rows = (pa.concat_tables([held, rows]) if held is not None else rows).combine_chunks()
             if not len(rows):
                 continue
             key = rows["key"].to_numpy()
             cut = int(np.searchsorted(key, key[-1]))
             held = rows.slice(cut)
             if cut:
-                yield found(rows.slice(0, cut).combine_chunks())
+                yield work(rows.slice(0, cut).combine_chunks())
         if held is not None and len(held):
-            yield found(held.combine_chunks())
+            yield work(held.combine_chunks())
+
+    return run
 
-    return pairs
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Rows (node, key, number) whose key also holds a node of another root; keys of many nodes are split.
 
-def _candidates(nodes: DataFrame, keys: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Pairs of nodes (a, b) that share a key and may reach the similarity."""
-    if roots is not None:
-        keys = keys.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        nodes = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), *(
-        [F.min("root").alias("low"), F.max("root").alias("high")] if roots is not None else []))
-    shared = shared.where("n > 1" if roots is None else "low != high").select(
-        "key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    A key of more than ``BLOCK`` nodes becomes one key for every pair of blocks.
+    """
+    shared = keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
+        "low != high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    held = keys.select("key", "node").join(shared, "key").select(
-        "node", "key", "blocks", own.alias("own"),
+    held = keys.join(shared, "key").select(
+        "node", "key", "number", "blocks", own.alias("own"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    grouped = held.select("node", F.when(F.col("blocks") == 1, F.col("key")).otherwise(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"))
-    rows = grouped.join(nodes, "node").repartition("key").sortWithinPartitions("key")
-    kind = nodes.schema["node"].dataType.simpleString()
-    return rows.mapInArrow(_compare(roots is not None), f"a {kind}, b {kind}").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+    return held.select("node", F.when(F.col("blocks") == 1, F.col("key")).otherwise(
+        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"), "number")
+
+
+def _by_key(rows: DataFrame, work, columns: str) -> DataFrame:
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_for_whole_keys(work), columns)
+
+
+def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Staged shingle sets of the nodes in ``wanted``, made from their texts."""
+    kind = docs.schema["id"].dataType.simpleString()
+    wanted = small(stage(wanted.distinct().toDF("id"), "wanted"), BROADCAST_ROWS)
+    return stage(docs.join(wanted, "id", "left_semi").mapInArrow(
+        _shingle_sets, f"node {kind}, shingles array<bigint>"), "shingle-sets")
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    pairs = stage(pairs, "pairs")
-    wanted = stage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "pair-ends")
-    kind = docs.schema["id"].dataType.simpleString()
-    sets = docs.join(small(wanted, BROADCAST_ROWS), "id", "left_semi").mapInArrow(
-        _shingle_sets, f"node {kind}, shingles array<bigint>")
-    sets = stage(sets, "shingle-sets")
+    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    sets = _shingles_of(docs, pairs.select("a").union(pairs.select("b")))
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * common >= SIMILARITY_PERCENT * (F.size("sa") + F.size("sb") - common)).select("a", "b")
@@ -188,12 +224,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nodes = stage(filled.join(classes, (filled.digest == classes.digest) & (filled.id == classes.node), "left_semi")
                   .select(F.col("id").alias("node"), "n_shingles", "registers"), "nodes")
     width = 2 * KEY_REGISTERS
-    keys = nodes.select("node", F.explode(F.array(*[
-        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(KEYS)])).alias("key"))
-    links = stage(_confirmed(docs, _candidates(nodes, keys, None)), "links")
+    keys = nodes.select("node", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(KEYS)])).alias("number", "key"))
+    pair, row = f"a {kind}, b {kind}", f"node {kind}, key bigint, number int"
+
+    alone = F.col("node").alias("root")
+    likely = _shared_keys(keys.select("*", alone)).join(nodes.select("*", alone), "node")
+    links = stage(_confirmed(docs, _by_key(likely, _likely_links, pair)), "links")
+
     roots = stage(connected_components(links), "roots")
-    more = _confirmed(docs, _candidates(nodes, keys, roots))
-    roots = connected_components(links.union(more))
+    root = F.coalesce("root", "node").alias("root")
+    rooted = nodes.join(roots, "node", "left").select(*nodes.columns, root)
+    apart = _shared_keys(keys.join(roots, "node", "left").select(*keys.columns, root)).join(rooted, "node")
+    open_ = stage(_by_key(apart, _undecided, row), "undecided")
+    full = open_.join(rooted, "node").join(_shingles_of(docs, open_.select("node")), "node")
+    roots = connected_components(links.union(_by_key(full, _confirmed_links, pair)))
     owners = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     found = summaries.join(owners, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("id"))
