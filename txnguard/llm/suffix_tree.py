@@ -6,7 +6,10 @@ its longest kept suffix predicts.  Each state's distribution is smoothed with th
 suffix.  A byte's probability comes from the longest state that ends where it stands.
 
 Whole words are symbols of the root: a word's own frequency is smoothed with the probability
-that the tree gives to its spelling, so words never seen in training get a sensible score.
+that the tree gives to its spelling.  Words never seen in training are told apart only by how
+well the tree predicts their bytes, in ``GRADES`` steps.  How often each step occurs among new
+words comes from the training words seen once.  So an ordinary new word costs little, a garbled
+one a lot, and the scores cover the same outcomes as the unigram baseline's one unknown word.
 
 The counts come from a table of all different training words, which also serves a unigram
 baseline.  Its most frequent words are sent to every task together with the probability of
@@ -31,6 +34,7 @@ DEPTH = 5
 LEAST_SHARE = 2e-6
 DIVERGENCE = 12.0
 HEAD_WORDS = 500_000
+GRADES = 16
 _MERGE_WORDS = 1_500_000
 #: Bytes that no word contains stand for its start and end.
 _START, _END = 0x20, 0x0A
@@ -179,11 +183,17 @@ def build_tree(counts: pa.Table) -> SuffixTree:
     return tree
 
 
+def _grades(spelling: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Step of the mean surprise per byte, from 0 for words that the tree predicts best."""
+    return np.clip(-4 * np.log10(spelling + 1e-300) / (size + 1), 0, GRADES - 1).astype(np.int64)
+
+
 @dataclass
 class LanguageModel:
     """The tree, the frequent words with counts and spelling, and the totals of the training texts.
 
-    ``once`` is the number of words seen a single time, which estimates how often new words come.
+    ``once`` is the number of words seen a single time, which estimates how often new words come,
+    and ``grades`` their shares by grade.
     """
 
     tree: SuffixTree
@@ -191,6 +201,7 @@ class LanguageModel:
     counts: np.ndarray
     spelling: np.ndarray
     once: int
+    grades: np.ndarray
     texts: int
     tokens: int
     distinct: int
@@ -199,10 +210,14 @@ class LanguageModel:
         """log10 probability of tokens with these counts under smoothed unigrams."""
         return np.log10((count + 0.1) / (self.tokens + 0.1 * (self.distinct + 1)))
 
+    @property
+    def total(self) -> int:
+        """Counts plus the weight of spelling and that of new words."""
+        return self.tokens + 2 * (self.once + 1)
+
     def smoothed(self, count: np.ndarray, spelling: np.ndarray) -> np.ndarray:
-        """log10 probability of words: their frequency, smoothed with their spelling."""
-        weight = self.once + 1
-        return np.log10((count + weight * spelling + 1e-300) / (self.tokens + weight))
+        """log10 probability of known words: their frequency, smoothed with their spelling."""
+        return np.log10((count + (self.once + 1) * spelling) / self.total)
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
@@ -221,11 +236,31 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> tuple[Languag
     # at most (DEPTH + 1) / LEAST_SHARE contexts reach this share, whatever the size of the corpus
     frequent = contexts.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total)
     tree = build_tree(contexts.join(frequent, "context").select("context", "symbol", "n").toArrow())
-    head = vocabulary.orderBy(F.desc("n"), "hash").limit(HEAD_WORDS).toArrow().combine_chunks()
+    # the frequent words: as many whole steps of frequency from the top as HEAD_WORDS allows
+    step = F.floor(F.log2("n") * 8).cast("int")
+    least, size = 1 << 30, 0
+    for row in vocabulary.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        size += row["count"]
+        if size > HEAD_WORDS:
+            break
+        least = row["step"]
+    head = vocabulary.where(step >= least).toArrow().combine_chunks()
     order = np.argsort(head["hash"].to_numpy().view(np.uint64))
     spelling = np.concatenate([tree.score(c) for c in head["word"].chunks] or [np.empty(0)])
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+
+    def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.diff(np.frombuffer(batch.column(0).buffers()[1], dtype=np.int32)[: len(batch) + 1])
+            grade, n = np.unique(_grades(shared.value.score(batch.column(0)), size), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grade), pa.array(n)], ["grade", "n"])
+
+    grades = np.ones(GRADES)
+    for row in vocabulary.where("n = 1").select("word").mapInArrow(graded, "grade bigint, n bigint").groupBy(
+            "grade").sum("n").collect():
+        grades[row[0]] += row[1]
     return LanguageModel(tree, head["hash"].to_numpy().view(np.uint64)[order], head["n"].to_numpy()[order], spelling[order],
-                         totals["once"], totals["texts"], totals["tokens"], totals["distinct"] + (totals["texts"] > 0)), vocabulary
+                         totals["once"], grades / grades.sum(), totals["texts"], totals["tokens"], totals["distinct"] + (totals["texts"] > 0)), vocabulary
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id_col: str = "doc_id",
@@ -254,8 +289,9 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id
                 scores, base = np.zeros(len(found)), np.zeros(len(found))
                 scores[known], base[known] = m.smoothed(m.counts[place[known]], m.spelling[place[known]]), m.base(
                     m.counts[place[known]])
-                spelling = np.zeros(len(found))
+                spelling, new = np.zeros(len(found)), np.zeros(len(found))
                 spelling[~known] = m.tree.score(_word_bytes(split, at[~known]))
+                new[~known] = m.grades[_grades(spelling[~known], (split.ends - split.starts)[at[~known]])]
                 n = np.diff(split.offsets)
                 text = np.repeat(np.arange(len(run)), n)
                 rare = np.flatnonzero(~known[where])
@@ -267,19 +303,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id
                     pa.array(total(base) + m.base(m.texts)),
                     pa.array(total(scores) + m.smoothed(max(m.texts, 0.5), 0.0)),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(
-                        [pa.array(split.hashes[rare].view(np.int64)), pa.array(spelling[where[rare]])],
-                        ["hash", "spelling"])),
+                        [pa.array(split.hashes[rare].view(np.int64)), pa.array(spelling[where[rare]]), pa.array(new[where[rare]])],
+                        ["hash", "spelling", "new"])),
                 ], ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"])
                 row += len(run)
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = stage(docs.select(id_col, text_col).mapInArrow(
         score, f"row bigint, id {kind}, n_tokens bigint, n_known bigint, base_score double, score double, "
-               "rare array<struct<hash: bigint, spelling: double>>"), "scores")
+               "rare array<struct<hash: bigint, spelling: double, new: double>>"), "scores")
     rare = scored.select("row", F.inline("rare"))
     count = F.coalesce("n", F.lit(0))
     base = F.log10((count + 0.1) / F.lit(model.tokens + 0.1 * (model.distinct + 1)))
-    smoothed = F.log10((count + (model.once + 1) * F.col("spelling") + 1e-300) / F.lit(model.tokens + model.once + 1.0))
+    smoothed = F.log10((count + (model.once + 1) * F.when(F.col("n").isNull(), F.col("new")).otherwise(
+        F.col("spelling"))) / F.lit(float(model.total)))
     rest = rare.join(vocabulary.select("hash", "n"), "hash", "left").groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(base).alias("more_base"),
         F.sum(smoothed).alias("more_score"))
