@@ -137,18 +137,18 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.ListArray.from_arrays(offsets, pa.array(x.value.astype(np.float32)))], ["label", "buckets", "shares"])
 
 
-def fit_quality_model(labelled: DataFrame, label_col: str = "quality", text_col: str = "text",
-                      sample_rows: int = SAMPLE_ROWS) -> FactorisationMachine:
-    """Learn from texts labelled 1 (good) or 0 (poor); rows with a NULL label are left out.
+def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+                      text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> FactorisationMachine:
+    """Learn from the texts of ``docs`` that ``labels`` calls 1 (good) or 0 (poor).
 
-    About ``sample_rows`` texts are used, drawn alike from both labels.  Without labelled
-    rows every text scores close to 0.5.
+    About ``sample_rows`` labels are drawn, so that they fit into every task and the texts need
+    no shuffle.  NULL labels are left out.  Without labels every text scores close to 0.5.
     """
-    prepare(labelled.sparkSession)
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"))
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = stage(rows.sample(share, seed=9).mapInArrow(
+    prepare(docs.sparkSession)
+    labels = labels.where(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    drawn = F.broadcast(labels.sample(min(1.0, sample_rows / max(labels.count(), 1)), seed=9))
+    rows = docs.select(id_col, F.col(text_col).alias("text")).join(drawn, id_col).select("label", "text")
+    sample = stage(rows.mapInArrow(
         _vectors, "label int, buckets array<int>, shares array<float>"), "quality-sample").toArrow()
     data = [Features(np.empty(0, np.int64), b.values.to_numpy(), v.values.to_numpy().astype(np.float64))
             for b, v in zip(sample["buckets"], sample["shares"], strict=True)]

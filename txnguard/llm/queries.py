@@ -54,8 +54,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by a model that has not seen the documents of fold 0 of 5."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = in_fold(F.col("doc_id"), 5, 0)
-    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isNotNull()).select("doc_id", "quality")
-    model = quality.fit_quality_model(docs.join(labels.where(~held_out), "doc_id"))
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
