@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import words
-from .tables import prepare, stage
+from .tables import prepare, small, stage
 
 ORDER = 4
 BITS = 6
@@ -30,6 +30,7 @@ BAND_WIDTH = 4.0
 LEAST_SPREAD = 0.01
 #: Means over few words vary more: the band is wider by the square root of 1 + SHORT_WORDS / words.
 SHORT_WORDS = 200
+BROADCAST_LANGUAGES = 100_000
 SYMBOLS = b"#*$%&|<>"
 _EDGE = 0
 
@@ -219,6 +220,6 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel | None, id_col: str =
     reach = band_width * F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD)) * F.sqrt(
         1 + SHORT_WORDS / F.col("n_words"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("low") - reach, F.col("high") + reach), F.lit(False))
-    return measured.join(bands, "lang", "left").select(
+    return measured.join(small(stage(bands, "bands"), BROADCAST_LANGUAGES), "lang", "left").select(
         F.col("id").alias(id_col), *names, "log_perplexity", "base_failed",
         (~F.col("base_failed") & inside).alias("kept"))
