@@ -218,7 +218,7 @@ def apply_quality_rules(docs: DataFrame, model: NgramModel | None, id_col: str =
         F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000).alias("q"))
     bands = quartiles.select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high"))
     reach = band_width * F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD)) * F.sqrt(
-        1 + SHORT_WORDS / F.col("n_words"))
+        1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("low") - reach, F.col("high") + reach), F.lit(False))
     return measured.join(small(stage(bands, "bands"), BROADCAST_LANGUAGES), "lang", "left").select(
         F.col("id").alias(id_col), *names, "log_perplexity", "base_failed",
