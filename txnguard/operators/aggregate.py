@@ -2,21 +2,20 @@
 
 Iterative fits (mixture EM, autoencoder epochs) compute sufficient statistics or
 parameter updates per partition with NumPy inside ``mapInArrow``.  The partial
-vectors are then summed as a two-level tree: partitions are coalesced (no
-shuffle) into about sqrt(P) groups that add their rows on the executors, and only
-those few vectors reach the driver.  The driver therefore receives
-O(sqrt(P) x model size), never anything proportional to the row count.
+vectors are then summed in two steps: they are shuffled into ``GROUPS`` groups that add
+their rows on the executors, and only those few vectors reach the driver.  The heavy step
+before the shuffle keeps all its partitions, and so all cores.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+GROUPS = 16
 VECTOR_SCHEMA = "v array<double>"
 _PA_SCHEMA = pa.schema([("v", pa.list_(pa.float64()))])
 
@@ -47,9 +46,7 @@ def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def tree_sum(partials: DataFrame) -> np.ndarray | None:
     """Element-wise sum of the ``v`` vectors of ``partials`` (one or more rows per partition)."""
-    p = partials.rdd.getNumPartitions()
-    groups = max(1, int(math.ceil(math.sqrt(p))))
-    rows = partials.coalesce(groups).mapInArrow(_sum_rows, VECTOR_SCHEMA).collect()
+    rows = partials.repartition(GROUPS).mapInArrow(_sum_rows, VECTOR_SCHEMA).collect()
     if not rows:
         return None
     total = np.asarray(rows[0]["v"], dtype=np.float64)

@@ -174,8 +174,7 @@ def clean_new_stage(spark: SparkSession, data_dir: str, stage_root: str | None =
 
 def _store_fills(spark: SparkSession, state: stages.CleanState, location: str) -> None:
     rows = [(c, state.fills.types.get(c), v) for c, v in state.fills.values.items()]
-    spark.createDataFrame(rows, "column_name string, type string, value double").coalesce(1) \
-        .write.mode("errorifexists").parquet(location)
+    stage.publish(spark.createDataFrame(rows, "column_name string, type string, value double").coalesce(1), location)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,13 +79,12 @@ def spread(df, min_partitions: int | None = None):
 
     Small inputs often arrive as one file (one partition) and adaptive execution
     coalesces small shuffles into one partition; per-row NumPy scoring or EM steps
-    would then run on a single core.  Frames that already have enough partitions
-    (any large table) are returned unchanged, so this never adds a shuffle at scale.
+    would then run on a single core.  Frames read from at least as many files (any large
+    table) are returned unchanged, so this adds no shuffle at scale.  Only the plan's list
+    of files is looked at; nothing runs.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     n = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
-    return df.repartition(n)
+    return df.repartition(n) if 0 < len(df.inputFiles()) < n else df
