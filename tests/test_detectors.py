@@ -1,7 +1,7 @@
 import numpy as np
 
 from txnguard.operators import autoencoder as ae
-from txnguard.operators.iforest import IsolationForestModel, average_path_length, fit_isolation_forest
+from txnguard.operators.iforest import IsolationForestModel, average_path_length, fit_isolation_forest, grow_tree
 from txnguard.operators.mixture import DiagonalGMM, fit_diagonal_gmm
 
 
@@ -80,8 +80,56 @@ def test_autoencoder_training_reduces_loss_and_flags_outliers(spark):
     x[:5] = rng.uniform(-2, 3, size=(5, 6))
     rows = [(i, row.tolist(), bool(i % 10 == 9)) for i, row in enumerate(x)]
     df = spark.createDataFrame(rows, "id long, v array<double>, val boolean")
-    model = ae.fit_autoencoder(df, "v", "val", "id", batch=256, max_epochs=12, workers=2)
+    model = ae.fit_autoencoder(df, "v", "val", "id", batch=256, max_epochs=12, shards=2)
     h = model.history
     assert h[0]["train_loss"] > h[-1]["train_loss"]
     scores = df.select("id", model.score_column("v").alias("s")).toPandas().sort_values("s", ascending=False)
     assert set(scores["id"][:5]) == {0, 1, 2, 3, 4}
+
+
+def test_autoencoder_does_not_depend_on_shuffle_partitions(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=5).tolist(), i % 10 == 9) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, v array<double>, val boolean")
+    before, models = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("3", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            models.append(ae.fit_autoencoder(df.repartition(int(partitions)), "v", "val", "id", batch=64, max_epochs=3,
+                                             shards=3, hidden=(8,), latent=2))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.allclose(models[0].params.flat(), models[1].params.flat(), atol=1e-5)
+
+
+def test_autoencoder_stops_after_epochs_without_gain(spark):
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0], i % 5 == 0) for i in range(200)],
+                               "id long, v array<double>, val boolean")
+    history = ae.fit_autoencoder(df, "v", "val", "id", max_epochs=50, patience=3, min_delta=1e9, shards=2).history
+    # the first epoch counts as a gain over no result; three more bring none
+    assert [h["epochs_without_gain"] for h in history] == [0, 1, 2, 3] and history[-1]["stopped"]
+
+
+def test_mini_batches_use_every_row_once():
+    for n in (1, 2, 7, 64, 65, 1000, 1025):
+        blocks = np.array_split(np.arange(n, dtype=float)[:, None], 9)
+        batches = list(ae.mini_batches(blocks, 8, np.random.default_rng(0)))
+        assert sorted(np.concatenate(batches).ravel()) == list(range(n))
+        assert all(2 <= len(b) <= 9 for b in batches) or n == 1
+
+
+def test_forest_paths_equal_a_walk_through_each_tree():
+    rng = np.random.default_rng(5)
+    trees = [grow_tree(rng.normal(size=(64, 3)), np.arange(3), 6, rng) for _ in range(5)]
+    rows = [(t, i, *node) for t, tree in enumerate(trees)
+            for i, node in enumerate(zip(*(tree[k] for k in ("feature", "threshold", "left", "right", "value"))))]
+    model = IsolationForestModel.from_node_rows(rows, 64, 6, 0.0)
+    x = rng.normal(size=(300, 3))
+
+    def walk(tree, row, node=0):
+        while tree["feature"][node] >= 0:
+            side = "left" if row[tree["feature"][node]] <= tree["threshold"][node] else "right"
+            node = tree[side][node]
+        return tree["value"][node]
+
+    assert np.allclose(model.mean_path(x), [np.mean([walk(t, r) for t in trees]) for r in x], rtol=1e-12)

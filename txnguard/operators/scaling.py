@@ -46,10 +46,12 @@ class ScalerStats:
                      F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
         row = df.agg(*aggs).collect()[0]
         k = len(columns)
+        # the mean of equal values is a rounded sum; their own value gives exact zeros
+        constant = [row[f"lo{i}"] is not None and row[f"lo{i}"] == row[f"hi{i}"] for i in range(k)]
         return cls(
             columns=list(columns),
-            mean=[row[f"m{i}"] for i in range(k)],
-            sd=[row[f"s{i}"] for i in range(k)],
+            mean=[row[f"lo{i}"] if constant[i] else row[f"m{i}"] for i in range(k)],
+            sd=[0.0 if constant[i] else row[f"s{i}"] for i in range(k)],
             min=[row[f"lo{i}"] for i in range(k)],
             max=[row[f"hi{i}"] for i in range(k)],
             count=int(row["__n"]),
@@ -182,9 +184,6 @@ class PCAModel:
         out = model.transform(with_in)
         return out.withColumn(out_col, vector_to_array(F.col(_PCA_OUT))).drop(_PCA_IN, _PCA_OUT)
 
-    def project_numpy(self, x: np.ndarray) -> np.ndarray:
-        return (x - self.mean) @ self.components.T
-
 
 def fit_pca(df: DataFrame, array_col: str, columns: list[str], k: int, centre: bool = True) -> PCAModel:
     """Top-k principal directions of the rows of an array<double> column.

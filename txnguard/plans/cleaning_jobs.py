@@ -12,11 +12,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions import time as tf
 from ..operators import cleaning, joins
 from ..session import work_dir
 from ..sources import stage
+from ..sources.csv_files import read_csv_files
 from ..sources.tables import IDENTITIES, KEY, NEW_IDENTITIES, NEW_PAYMENTS, PAYMENTS, TIME, read_table
 from . import stages
 
@@ -104,11 +106,15 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame
     ``orderBy(key).limit(n)`` plans as a bounded top-n (TakeOrderedAndProject): each
     task keeps at most n rows, whatever the table size.
     """
-    fact = read_table(spark, data_dir, PAYMENTS).orderBy(KEY).limit(n)
-    side = read_table(spark, data_dir, IDENTITIES).orderBy(KEY).limit(n)
+    fact = _first_ids(read_table(spark, data_dir, PAYMENTS), n)
+    side = _first_ids(read_table(spark, data_dir, IDENTITIES), n)
     return stages.joined_rows(fact, side, KEY)
 
 
+def _first_ids(rows: DataFrame, n: int | None) -> DataFrame:
+    return rows if n is None else rows.orderBy(KEY).limit(n)
+
+
 def left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """new_payments left-joined to new_identities on txn_id."""
     return joined_payments(spark, data_dir, new=True)
@@ -161,6 +167,18 @@ def clean_stage(spark: SparkSession, data_dir: str, stage_root: str | None = Non
     return rows
 
 
+def stage_from_csv(spark: SparkSession, payments: str, identities: str, payment_schema: StructType,
+                   identity_schema: StructType, stage_root: str | None = None,
+                   limit: int | None = None) -> DataFrame:
+    """The processed training stage from CSV files; ``limit`` takes the smallest ids of each, for trials."""
+    root = stage_root or work_dir(spark, "train-stage")
+    fact = _first_ids(read_csv_files(spark, payments, payment_schema), limit)
+    side = _first_ids(read_csv_files(spark, identities, identity_schema), limit)
+    rows, state = stages.build_processed_stage(spark, fact, side, root, KEY, refresh=True)
+    _store_fills(spark, state, f"{root}/medians")
+    return rows
+
+
 def clean_new_stage(spark: SparkSession, data_dir: str, stage_root: str | None = None,
                     refresh: bool = False) -> DataFrame:
     """The processed stage of the later unlabelled split, with its own medians."""

@@ -22,16 +22,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.blend import blend
-from ..operators.autoencoder import AEParams, AutoencoderModel, fit_autoencoder
+from ..operators.autoencoder import HIDDEN, LATENT, SHARDS, AEParams, AutoencoderModel, fit_autoencoder
 from ..operators.iforest import IsolationForestModel, fit_isolation_forest
 from ..operators.mixture import DiagonalGMM, fit_diagonal_gmm, kmeans_start
 from ..operators.search import grid_search_weights
 from ..session import spread
-from ..sources import fs
+from ..sources import fs, stage
 from ..sources import weights as wio
 from ..sources.tables import KEY, LABEL
 from .features import FeatureState
@@ -56,6 +56,9 @@ class DetectorSettings:
     ae_max_epochs: int = 100
     ae_patience: int = 3
     ae_min_delta: float = 1e-4
+    ae_hidden: tuple[int, ...] = HIDDEN
+    ae_latent: int = LATENT
+    ae_shards: int = SHARDS
     holdout: float = 0.1
     seed: int = 42
     grid_steps: int = 20
@@ -77,12 +80,12 @@ class Detectors:
         scaled = F.array(*state.scaled())
         feats = prep.select(*keep, z.alias("_z"), scaled.alias("_s"))
         feats = state.pca.transform(feats, "_z", "_p").select(*keep, "_p", "_s")
-        return feats.select(
-            *keep,
-            self.forest.score_column("_p").alias("iso_score"),
-            self.autoencoder.score_column("_s").alias("ae_score"),
-            self.mixture.score_column("_p").alias("gmm_score"),
-        )
+        return feats.select(*keep, *self.score_columns("_p", "_s"))
+
+    def score_columns(self, projected: str, scaled: str) -> list[Column]:
+        return [self.forest.score_column(projected).alias("iso_score"),
+                self.autoencoder.score_column(scaled).alias("ae_score"),
+                self.mixture.score_column(projected).alias("gmm_score")]
 
     # ---------------------------------------------------------------- persist
     def save(self, spark: SparkSession, location: str) -> None:
@@ -103,7 +106,8 @@ class Detectors:
                        "offset": self.forest.offset},
             "mixture": {"history": self.mixture.history, "converged": self.mixture.converged,
                         "n_iter": self.mixture.n_iter},
-            "autoencoder": {"widths": p.widths, "bn_layers": sorted(p.gamma), "history": self.autoencoder.history},
+            "autoencoder": {"widths": p.widths, "bn_layers": sorted(p.gamma), "history": self.autoencoder.history,
+                            "shards": self.autoencoder.shards},
             "extra": self.extra,
         }
         fs.write_text(spark, f"{loc}/detectors.json", json.dumps(meta))
@@ -131,7 +135,7 @@ class Detectors:
         slots = sorted(spark.read.parquet(f"{loc}/autoencoder").collect(), key=lambda r: r["slot"])
         flat = np.concatenate([np.asarray(r["values"], dtype=np.float64) for r in slots])
         params = template.load_flat(flat)
-        return cls(forest, mixture, AutoencoderModel(params, am["history"]), meta.get("extra", {}))
+        return cls(forest, mixture, AutoencoderModel(params, am["history"], am["shards"]), meta.get("extra", {}))
 
 
 @dataclass
@@ -172,11 +176,11 @@ def fit_ae(inputs: DataFrame, cfg: DetectorSettings) -> AutoencoderModel:
     flagged = holdout_flags(inputs.select(KEY, "scaled"), KEY, cfg.holdout, cfg.seed)
     return fit_autoencoder(flagged, "scaled", "is_validation", KEY, seed=cfg.seed, lr=cfg.ae_lr,
                            batch=cfg.ae_batch, max_epochs=cfg.ae_max_epochs, patience=cfg.ae_patience,
-                           min_delta=cfg.ae_min_delta)
+                           min_delta=cfg.ae_min_delta, shards=cfg.ae_shards, hidden=cfg.ae_hidden, latent=cfg.ae_latent)
 
 
 def train_models(spark: SparkSession, cleaned: DataFrame, state: FeatureState, root: str,
-                 cfg: DetectorSettings | None = None) -> TrainResult:
+                 cfg: DetectorSettings | None = None, metrics_location: str | None = None) -> TrainResult:
     from .evaluation_jobs import append_metrics, metrics_rows
     cfg = cfg or DetectorSettings()
     inputs = training_inputs(state, cleaned).persist(StorageLevel.MEMORY_AND_DISK)
@@ -203,12 +207,21 @@ def train_models(spark: SparkSession, cleaned: DataFrame, state: FeatureState, r
             [(m, ap, p, weights["iso"], weights["ae"], weights["gmm"]) for m, ap, p in metrics],
             "model string, average_precision double, precision_at_1pct double, w_iso double, w_ae double, "
             "w_gmm double")
-        append_metrics(report, f"{root}/metrics", uuid.uuid4().hex)
+        append_metrics(report, metrics_location or f"{root}/metrics", uuid.uuid4().hex)
         return TrainResult(det, state, weights, metrics, scores, root)
     finally:
         inputs.unpersist()
 
 
+def load_model(spark: SparkSession, root: str) -> tuple[FeatureState, Detectors, dict[str, float]]:
+    """Feature state, detectors and blend weights of the newest complete training under ``root``."""
+    version = stage.current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no complete model at {root}")
+    return (FeatureState.load(spark, f"{version}/features"), Detectors.load(spark, f"{version}/detectors"),
+            wio.load_weights(spark, f"{version}/detectors"))
+
+
 def score_rows(state: FeatureState, detectors: Detectors, weights: dict[str, float], rows: DataFrame,
                keep: list[str]) -> DataFrame:
     scored = detectors.score(state, rows, keep)

@@ -55,7 +55,7 @@ def ensemble_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def reweight_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored score row re-blended under every weight setting.
 
-    The settings table is small and fixed in size (checked before it is broadcast);
+    The settings are parameters and become constants of the plan;
     each row of scores is expanded once per setting.
     """
     settings = read_table(spark, data_dir, WEIGHT_SETTINGS)
@@ -70,10 +70,7 @@ def reweight_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(KEY, blends).select("b.setting_id", KEY, "b.ensemble_score")
 
 
-def _effective_settings(settings: DataFrame, limit: int = 10_000) -> DataFrame:
-    n = settings.count()
-    if n > limit:
-        raise ValueError(f"{n} weight settings exceed the supported {limit}")
+def _effective_settings(settings: DataFrame) -> DataFrame:
     w = bl.effective_weights(F.col("w_iso"), F.col("w_ae"), F.col("w_gmm"), F.col("normalise"))
     return settings.select("setting_id", w[0].alias("w_iso"), w[1].alias("w_ae"), w[2].alias("w_gmm"))
 

@@ -240,10 +240,15 @@ class TrainingFeatures:
 
 
 def prepare_training(spark: SparkSession, data_dir: str, root: str | None = None,
-                     pca_components: int | None = 64) -> TrainingFeatures:
-    """Processed training stage plus the fitted (and saved) feature state."""
+                     pca_components: int | None = 64, before: int | None = None) -> TrainingFeatures:
+    """Processed training stage plus the fitted (and saved) feature state.
+
+    ``before`` trains only on payments earlier than that time offset.
+    """
     root = root or work_dir(spark, "train")
     fact = read_table(spark, data_dir, PAYMENTS)
+    if before is not None:
+        fact = fact.where(F.col(TIME) < before)
     side = read_table(spark, data_dir, IDENTITIES)
     cleaned, cstate = stages.build_processed_stage(spark, fact, side, f"{root}/stage", KEY)
     state = fit_features(cleaned, cstate, key=KEY, label=LABEL, time_col=TIME, pca_components=pca_components)
@@ -325,8 +330,8 @@ def zscore_lift(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> D
 
     Features: a few numeric columns (gaps filled with exact medians), the cyclic
     hour, and the share of rows holding each row's category value (NULL counted as
-    its own value).  The category shares are joined back from an aggregate; the
-    aggregate is broadcast only when its (counted) size is small.
+    its own value).  The category shares are joined back from a written
+    aggregate, whose size Spark knows when it chooses the join.
     """
     df = read_table(spark, data_dir, PAYMENTS)
     fills = cleaning.fit_fill_values(df, list(ZSCORE_NUMERIC))
@@ -334,23 +339,12 @@ def zscore_lift(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> D
     hour = tf.hour_of_day(tf.offset_timestamp(F.col(TIME)))
     base = base.select("*", tf.hour_sin(hour).alias("hour_sin"), tf.hour_cos(hour).alias("hour_cos"))
     counts = encoders.level_counts(base, list(ZSCORE_CATEGORICAL), include_null=True)
-    share_limit = 1_000_000
-    level_rows = counts.limit(share_limit + 1).collect()
-    if len(level_rows) <= share_limit:
-        # one aggregate, brought back once (size checked) and broadcast to the three joins
-        n_rows = sum(r["row_count"] for r in level_rows if r["column_name"] == ZSCORE_CATEGORICAL[0])
-        shares = spark.createDataFrame([(r["column_name"], r["level"], r["row_count"] / n_rows) for r in level_rows],
-                                       "column_name string, level string, share double")
-        small = True
-    else:
-        n_rows = base.count()
-        shares = counts.select("column_name", "level", (F.col("row_count") / F.lit(n_rows)).alias("share"))
-        small = False
+    location = work_dir(spark, "level-shares")
+    counts.select("column_name", "level", (F.col("row_count") / F.lit(df.count())).alias("share")).write.parquet(location)
+    shares = spark.read.parquet(location)
     for c in ZSCORE_CATEGORICAL:
         side = shares.where(F.col("column_name") == c).select(F.col("level").alias(f"_{c}_lvl"),
                                                                F.col("share").alias(f"{c}_share"))
-        if small:
-            side = F.broadcast(side)
         base = base.join(side, base[c].eqNullSafe(side[f"_{c}_lvl"]), "left").drop(f"_{c}_lvl")
     feats = [*ZSCORE_NUMERIC, "hour_sin", "hour_cos", *[f"{c}_share" for c in ZSCORE_CATEGORICAL]]
     stats = ScalerStats.fit(base, feats)

@@ -23,11 +23,10 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import time as tf
 from ..operators import cleaning
-from ..operators.encoders import RARE_TOKEN, FrequencyEncoder, RareLevelGrouper, fit_grouping_and_frequencies
+from ..operators.encoders import FrequencyEncoder, RareLevelGrouper, fit_grouping_and_frequencies
 from ..operators.scaling import PCAModel, ScalerStats, fit_pca, minmax_of_standardised
 from ..sources import fs
 from ..sources.tables import KEY, LABEL, TIME
@@ -247,11 +246,3 @@ def fit_features(
         n = scaler.count
         state.pca = fit_pca(z, "z", features, min(pca_components, len(features), n), centre=True)
     return state
-
-
-def rare_token() -> str:
-    return RARE_TOKEN
-
-
-def feature_schema() -> T.StructType:
-    return T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])

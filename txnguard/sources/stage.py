@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 PUBLISHED = "_published"
 
 
-def _version_name() -> str:
+def version_name() -> str:
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -39,12 +39,19 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the stage at ``location`` and publish it."""
     spark = df.sparkSession
     loc = location.rstrip("/")
-    version = _version_name()
+    version = version_name()
     df.write.format(fmt).save(f"{loc}/{version}")
     fs.write_text(spark, f"{loc}/{PUBLISHED}/{version}", version)
     return f"{loc}/{version}"
 
 
+def publish_folder(spark: SparkSession, location: str, version: str) -> None:
+    """Publish ``location/version``, a folder of several tables whose writes have all ended."""
+    loc = location.rstrip("/")
+    fs.write_text(spark, f"{loc}/{version}/_SUCCESS", version)
+    fs.write_text(spark, f"{loc}/{PUBLISHED}/{version}", version)
+
+
 def current_version(spark: SparkSession, location: str) -> str | None:
     """Path of the published, complete version, or None when the stage is absent."""
     loc = location.rstrip("/")
