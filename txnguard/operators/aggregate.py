@@ -16,13 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 GROUPS = 16
-VECTOR_SCHEMA = "v array<double>"
-_PA_SCHEMA = pa.schema([("v", pa.list_(pa.float64()))])
+VECTOR_SCHEMA = "v binary"
+_PA_SCHEMA = pa.schema([("v", pa.binary())])
 
 
 def vector_batch(vec: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([vec.astype(np.float64)], type=pa.list_(pa.float64()))],
-                                      schema=_PA_SCHEMA)
+    """One row with the bytes of ``vec`` as doubles: a model's many values travel as one field."""
+    return pa.RecordBatch.from_arrays([pa.array([vec.astype("<f8").tobytes()], type=pa.binary())], schema=_PA_SCHEMA)
+
+
+def vector_of(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, dtype="<f8")
 
 
 def matrix_from_arrow(column: pa.Array, d: int, dtype=np.float64) -> np.ndarray:
@@ -38,7 +42,7 @@ def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         col = b.column(0)
         for i in range(len(col)):
-            v = np.asarray(col[i].values.to_numpy(zero_copy_only=False), dtype=np.float64)
+            v = vector_of(col[i].as_buffer())
             acc = v if acc is None else acc + v
     if acc is not None:
         yield vector_batch(acc)
@@ -49,10 +53,7 @@ def tree_sum(partials: DataFrame) -> np.ndarray | None:
     rows = partials.repartition(GROUPS).mapInArrow(_sum_rows, VECTOR_SCHEMA).collect()
     if not rows:
         return None
-    total = np.asarray(rows[0]["v"], dtype=np.float64)
-    for r in rows[1:]:
-        total = total + np.asarray(r["v"], dtype=np.float64)
-    return total
+    return np.sum([vector_of(r["v"]) for r in rows], axis=0)
 
 
 def map_partitions_to_vectors(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
