@@ -143,17 +143,14 @@ def join_identities_stage(spark: SparkSession, data_dir: str, location: str | No
 
 
 def stage_reuse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Run the stage job twice on one location; the second run reuses the first run's stage."""
-    loc = location or work_dir(spark, "stage-reuse")
-    fact = read_table(spark, data_dir, PAYMENTS)
-    side = read_table(spark, data_dir, IDENTITIES)
-    _, first_built = stages.build_joined_stage(fact, side, loc, KEY, log_counts=False)
-    rows, second_built = stages.build_joined_stage(fact, side, loc, KEY, log_counts=False)
-    if second_built and not first_built:
+    """Run the processed-stage job twice on one location; returns the joined stage that the second run reused."""
+    root = location or work_dir(spark, "stage-reuse")
+    clean_stage(spark, data_dir, root)
+    first = stage.current_version(spark, f"{root}/joined")
+    clean_stage(spark, data_dir, root)
+    if stage.current_version(spark, f"{root}/joined") != first:
         raise RuntimeError("a complete stage was rebuilt")
-    if second_built:
-        raise RuntimeError("the second run did not reuse the complete stage")
-    return rows
+    return stage.read(spark, f"{root}/joined")
 
 
 def clean_stage(spark: SparkSession, data_dir: str, stage_root: str | None = None,

@@ -298,19 +298,30 @@ def feature_pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(KEY, F.col(LABEL).cast("int").alias(LABEL), "pca")
 
 
+HOLDOUT_BITS = 12
+
+
 def holdout_flags(df: DataFrame, key: str = KEY, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Exactly floor(fraction * N) rows flagged ``is_validation``, chosen by a seeded hash.
 
-    Rows are ranked by (hash(seed, key), key) over the whole table; the choice
-    depends only on the seed and the ids, never on partitioning.
+    The rows with the smallest (hash(seed, key), key) are taken; the choice depends only on the
+    seed and the ids, never on partitioning.  Counts of ``2**HOLDOUT_BITS`` hash ranges show the
+    range in which the choice ends, and only that range is ranked.
     """
-    n = df.count()
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    part = F.shiftrightunsigned(h, 64 - HOLDOUT_BITS)
+    counts = sorted((r["part"], r["count"]) for r in df.groupBy(part.alias("part")).count().collect())
+    n = sum(c for _, c in counts)
     if n < 10:
         raise ValueError(f"holdout split needs at least 10 rows, got {n}")
-    cut = int(math.floor(fraction * n))
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    ranked = ranking.ordered_positions(df.withColumn("_h", h), [F.col("_h").asc(), F.col(key).asc()])
-    return ranked.withColumn("is_validation", F.col(ranking.RANK) <= F.lit(cut)).drop("_h", ranking.RANK)
+    left = int(math.floor(fraction * n))
+    for end, rows in counts:
+        if left <= rows:
+            break
+        left -= rows
+    whole = df.where(part != end).withColumn("is_validation", part < end)
+    edge = ranking.ordered_positions(df.where(part == end).withColumn("_h", h), [F.col("_h").asc(), F.col(key).asc()])
+    return whole.unionByName(edge.withColumn("is_validation", F.col(ranking.RANK) <= left).drop("_h", ranking.RANK))
 
 
 def holdout_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -237,7 +237,7 @@ def fit_features(
     scaler = ScalerStats.fit(encoded, features)
     state = FeatureState(
         key=key, label=label or "", time_col=time_col, epoch=epoch, threshold=threshold,
-        categorical=categorical, features=features, casts=dict(clean_state.narrowing.casts),
+        categorical=categorical, features=features, casts={c: t for c, t in clean_state.narrowing.casts.items() if c != key},
         fill_values=dict(clean_state.fills.values), fill_types=dict(clean_state.fills.types),
         grouper=grouper, encoder=encoder, scaler=scaler,
     )

@@ -15,6 +15,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning
 from ..operators.joins import left_join
@@ -65,8 +66,13 @@ class CleanState:
 
 
 def fit_clean(df: DataFrame, key: str = KEY, median: str = "exact") -> CleanState:
-    """Decide narrowing from whole-table ranges, then medians of the narrowed values."""
-    plan = cleaning.plan_narrowing(df, keep=(key,))
+    """Decide narrowing from whole-table ranges, then medians of the narrowed values.
+
+    The key becomes int if all its values fit, but never float, which would merge ids.
+    """
+    plan = cleaning.plan_narrowing(df)
+    if plan.casts.get(key) == "float":
+        del plan.casts[key]
     narrowed = plan.apply(df)
     numeric = cleaning.numeric_columns(narrowed, exclude=(key,))
     fills = cleaning.fit_fill_values(narrowed, numeric, method=median)
@@ -86,8 +92,12 @@ def build_processed_stage(
     key: str = KEY,
     refresh: bool = False,
 ) -> tuple[DataFrame, CleanState]:
-    """Joined stage first (reused when complete), then the processed stage, published."""
+    """Joined stage first (reused when complete), then the processed stage, published.
+
+    The stage holds a narrowed key; the returned rows have it as bigint, as all inputs do.
+    """
     joined, _ = build_joined_stage(fact, side, f"{stage_root}/joined", key, refresh=refresh)
     cleaned, state = clean(joined, key)
     stage.publish(spread(cleaned), f"{stage_root}/processed")
-    return stage.read(spark, f"{stage_root}/processed"), state
+    rows = stage.read(spark, f"{stage_root}/processed")
+    return rows.withColumn(key, F.col(key).cast("bigint")), state
