@@ -2,7 +2,11 @@
 
 import datetime
 
-from txnguard.plans import cleaning_jobs
+import numpy as np
+import pytest
+
+from txnguard.plans import cleaning_jobs, detector_jobs, feature_jobs
+from txnguard.plans.detectors import DetectorSettings
 from txnguard.session import spread
 from txnguard.sources import scored, weights
 
@@ -35,3 +39,36 @@ def test_spreading_runs_no_job(spark, tiny_dir):
         assert not tracker.getJobIdsForGroup(group)
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+SMALL = DetectorSettings(iso_trees=20, iso_samples=64, gmm_components=3, gmm_max_iter=5, ae_max_epochs=2,
+                         ae_hidden=(16,), ae_latent=4, ae_shards=2, grid_steps=4)
+
+
+def test_model_trained_again_in_place_scores_new_payments(spark, tiny_dir, scratch):
+    rows = detector_jobs.retrain_in_place(spark, tiny_dir, scratch, SMALL).toPandas()
+    w = {m: rows[f"w_{m}"].iloc[0] for m in ("iso", "ae", "gmm")}
+    assert sum(w.values()) == pytest.approx(1) and all(rows[f"w_{m}"].nunique() == 1 for m in w)
+    blend = (w["iso"] * rows["iso_score"] + w["ae"] * rows["ae_score"]) + w["gmm"] * rows["gmm_score"]
+    assert np.allclose(rows["ensemble_score"], blend, rtol=1e-12)
+    assert spark.read.parquet(f"{scratch}/metrics").select("run_id").distinct().count() == 2
+    # nothing of the first training is left in what readers load
+    expected = feature_jobs.feature_apply(spark, tiny_dir).toPandas()
+    order = ["txn_id", "received_at"]
+    got, expected = (np.array(t.sort_values(order)["features"].tolist()) for t in (rows, expected))
+    assert np.allclose(got, expected, atol=1e-9)
+
+    scored = detector_jobs.batch_score(spark, tiny_dir, scratch).toPandas().sort_values(order, ignore_index=True)
+    rows = rows.sort_values(order, ignore_index=True)
+    assert (scored["received_at"] == rows["received_at"]).all()
+    for score in ("iso_score", "ae_score", "gmm_score", "ensemble_score"):
+        assert np.allclose(scored[score], rows[score], rtol=1e-9)
+
+
+def test_width_report_compares_three_networks(spark, tiny_dir):
+    report = detector_jobs.autoencoder_width_report(spark, tiny_dir, SMALL).collect()
+    d = len(feature_jobs.feature_apply(spark, tiny_dir).first()["features"])
+    # two linear layers and one normalised hidden layer on either side
+    smallest = 2 * (d * 64 + 64 * 8 + 2 * 64) + 64 + 8 + 64 + d
+    assert [r["setting_id"] for r in report] == [1, 2, 3] and report[2]["parameters"] == smallest
+    assert all(r["epochs"] == 2 and r["validation_loss"] > 0 and 0 < r["average_precision"] <= 1 for r in report)
