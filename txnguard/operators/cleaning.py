@@ -98,18 +98,15 @@ class NarrowingPlan:
         ])
 
 
-def plan_narrowing(df: DataFrame, keep: tuple[str, ...] = ()) -> NarrowingPlan:
-    """double -> float; bigint -> int / float / bigint by range and gaps.
-
-    Columns in ``keep`` (join keys) keep their type so they still match across splits.
-    """
+def plan_narrowing(df: DataFrame) -> NarrowingPlan:
+    """double -> float; bigint -> int / float / bigint by range and gaps."""
     casts: dict[str, str] = {}
-    longs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType) and f.name not in keep]
+    longs = [f.name for f in df.schema.fields if isinstance(f.dataType, T.LongType)]
     for info in integer_ranges(df, longs):
         if info["new_type"] != "bigint":
             casts[info["column_name"]] = info["new_type"]
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType) and f.name not in keep:
+        if isinstance(f.dataType, T.DoubleType):
             casts[f.name] = "float"
     return NarrowingPlan(casts)
 
