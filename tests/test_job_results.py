@@ -115,3 +115,21 @@ def test_stage_narrows_the_key_and_rows_keep_it_wide(spark, tiny_dir, scratch):
 def test_second_stage_run_reuses_the_joined_rows(spark, tiny_dir):
     rows = cleaning_jobs.stage_reuse(spark, tiny_dir)
     assert rows.count() == cleaning_jobs.joined_payments(spark, tiny_dir).count()
+
+
+def test_new_stage_fills_gaps_with_its_own_medians(spark, tiny_dir):
+    joined = table(tiny_dir, "new_payments").merge(table(tiny_dir, "new_identities"), on="txn_id", how="left")
+    got = cleaning_jobs.clean_new_stage(spark, tiny_dir).toPandas()
+    assert len(got) == len(joined) and not got.isna().any().any()
+    for column in ("dist1", "id_02", "v294"):
+        values = joined[column].astype("float32")
+        expected = np.sort(values.fillna(np.float32(values.astype("float64").median())))
+        assert np.array_equal(np.sort(got[column]), expected)
+
+
+def test_one_gaussian_scores_by_squared_distance(spark, tiny_dir):
+    z = np.array(feature_jobs.standard_scale(spark, tiny_dir).toPandas().iloc[:, -1].tolist())
+    spread = z.var(axis=0) + 1e-6
+    expected = 0.5 * (np.log(2 * np.pi * spread) + (z - z.mean(axis=0)) ** 2 / spread).sum(axis=1)
+    got = feature_jobs.gmm_score_one_component(spark, tiny_dir).toPandas()["gmm_score"]
+    assert np.allclose(np.sort(got), np.sort(expected), rtol=1e-6)
