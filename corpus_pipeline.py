@@ -14,6 +14,7 @@ from txnguard.llm.tables import small, stage
 from txnguard.sources.tables import read_table
 
 LEAST_LANGUAGE_SCORE = 0.4
+SIMILARITY_PERCENT = 80
 MIX_SHARE = 0.9
 BROADCAST_IDS = 2_000_000
 
@@ -32,7 +33,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id"))
+    return _without(docs, near_duplicates.near_duplicates(
+        docs, similarity_percent=SIMILARITY_PERCENT).where("NOT kept").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

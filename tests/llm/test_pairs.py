@@ -5,9 +5,10 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from txnguard.llm.components import connected_components
 from txnguard.llm.decontamination import find_contamination
-from txnguard.llm.near_duplicates import near_duplicates
+from txnguard.llm.near_duplicates import key_count, near_duplicates
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 DOCS = "doc_id long, text string, id string, node string, shingles string"
@@ -29,7 +30,7 @@ def _corpus():
     return [(i * 3 + 1, t) for i, t in enumerate(texts)]
 
 
-def _components(rows):
+def _components(rows, percent=85):
     sets = {}
     for i, text in rows:
         w = re.findall("[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
@@ -41,7 +42,7 @@ def _components(rows):
         for a in sets:
             for b in sets:
                 if sets[a] and sets[b] and root[a] < root[b] and (
-                        100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])):
+                        100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])):
                     root[b], changed = root[a], True
     return {i: (len(sets[i]), root[i]) for i in sets}
 
@@ -53,6 +54,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_the_corpus_loses_copies_from_a_similarity_of_80_percent(spark):
+    # 100 shingles each, of which 90 are common: a similarity of 90 / 110
+    text = [f"w{i}" for i in range(104)]
+    rows = [*_corpus(), (1000, " ".join(text)), (1001, " ".join(text[:94] + [f"v{i}" for i in range(10)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, similarity_percent=80).collect()}
+    assert found == _components(rows, 80) != _components(rows)
+    left = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert 1000 in left and 1001 not in left
+
+
+def test_pairs_at_the_limit_are_missed_equally_rarely():
+    for percent in (80, 85, 90):
+        assert (1 - (percent / 100) ** 4) ** key_count(percent) <= 7.5e-6
+    assert key_count(85) == 16
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     text = "a b c d e f g"

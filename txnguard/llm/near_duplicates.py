@@ -10,15 +10,17 @@
    link between components is left out, a group of n mutual copies costs about n checks
    instead of n squared, and a key never returns more links than it has documents.
 
-With 16 keys of 4 registers, a pair at the similarity 0.85 shares no key with a probability
-of 7 in a million.  Keys shared by more than ``BLOCK`` documents are split into pairs of
+The number of keys follows from the similarity: a pair that just reaches it shares no key with
+a probability of at most ``MISSED``.  That takes 16 keys at 0.85 and 23 at 0.80.  Keys shared by more than ``BLOCK`` documents are split into pairs of
 blocks, which are compared in separate tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,22 @@ from .tables import prepare, small, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 85
-KEYS = 16
 KEY_REGISTERS = 4
+MISSED = 7.5e-6
 BLOCK = 2_000
 DEVIATIONS = 5.0
 BROADCAST_ROWS = 1_000_000
 
 
+def key_count(percent: int) -> int:
+    """Number of keys with which pairs at this similarity are missed as rarely as ``MISSED`` says."""
+    shared = (percent / 100) ** KEY_REGISTERS
+    keys = math.ceil(math.log(MISSED) / math.log1p(-shared)) if shared < 1 else 1
+    if keys * KEY_REGISTERS > sketches.REGISTERS:
+        raise ValueError(f"a similarity of {percent} percent needs more than {sketches.REGISTERS} registers")
+    return keys
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in words.slices(batch.column(1)):
@@ -63,16 +74,16 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ], ["node", "shingles"])
 
 
-def _possible_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _possible_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and estimates of the pairs with one key and two roots that may reach the similarity.
 
     A pair that shares several keys is returned for the first of them only.
     """
     key, sizes, roots = rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), rows["root"].to_pandas().to_numpy()
     registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(len(key), -1)
-    parts, number = registers[:, : KEYS * KEY_REGISTERS].copy().view(np.uint64), rows["number"].to_numpy()
+    parts, number = registers[:, : key_count(percent) * KEY_REGISTERS].copy().view(np.uint64), rows["number"].to_numpy()
     end = np.searchsorted(key, key, side="right")
-    similarity = SIMILARITY_PERCENT / 100
+    similarity = percent / 100
     fewest = sketches.REGISTERS * similarity - (DEVIATIONS + 1) * np.sqrt(
         sketches.REGISTERS * similarity * (1 - similarity))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
@@ -80,7 +91,7 @@ def _possible_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     while len(at := at[at + distance < end[at]]):
         a = at[roots[at] != roots[at + distance]]
         b = a + distance
-        near = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * SIMILARITY_PERCENT
+        near = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * percent
         a, b = a[near], b[near]
         near = (registers[a] == registers[b]).sum(axis=1) >= fewest
         a, b = a[near], b[near]
@@ -93,9 +104,9 @@ def _possible_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
 
-def _likely_links(rows: pa.Table) -> pa.RecordBatch:
+def _likely_links(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """For each node its likeliest partner, and its link to the node with most partners under the key."""
-    a, b, estimate = _possible_pairs(rows)
+    a, b, estimate = _possible_pairs(rows, percent)
     ends, partners = np.concatenate((a, b)), np.concatenate((b, a))
     order = np.lexsort((-np.concatenate((estimate, estimate)), ends))
     best = order[np.flatnonzero(np.diff(ends[order], prepend=-1))]
@@ -112,17 +123,17 @@ def _links(rows: pa.Table, a: np.ndarray | list[int], b: np.ndarray | list[int])
     return pa.RecordBatch.from_arrays([nodes.take(pa.array(a, pa.int64())), nodes.take(pa.array(b, pa.int64()))], ["a", "b"])
 
 
-def _undecided(rows: pa.Table) -> pa.RecordBatch:
+def _undecided(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """The rows that are part of any possible pair, each once."""
-    a, b, _ = _possible_pairs(rows)
+    a, b, _ = _possible_pairs(rows, percent)
     at = pa.array(np.unique(np.concatenate((a, b))))
     return rows.select(["node", "key", "number"]).take(at).combine_chunks().to_batches(max_chunksize=None)[0] if len(
         at) else pa.RecordBatch.from_pylist([], rows.select(["node", "key", "number"]).schema)
 
 
-def _confirmed_links(rows: pa.Table) -> pa.RecordBatch:
+def _confirmed_links(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Links between different roots, confirmed on the full sets; a link that closes a circle is left out."""
-    a, b, estimate = _possible_pairs(rows)
+    a, b, estimate = _possible_pairs(rows, percent)
     sets = {i: rows["shingles"][i].values.to_numpy().view(np.uint64) for i in np.unique(np.concatenate((a, b))).tolist()}
     roots = rows["root"].to_pylist()
     above = {r: r for r in roots}
@@ -139,7 +150,7 @@ def _confirmed_links(rows: pa.Table) -> pa.RecordBatch:
             continue
         place = sets[y].searchsorted(sets[x])
         common = int((sets[y].take(place, mode="clip") == sets[x]).sum())
-        if 100 * common >= SIMILARITY_PERCENT * (len(sets[x]) + len(sets[y]) - common):
+        if 100 * common >= percent * (len(sets[x]) + len(sets[y]) - common):
             above[top(roots[x])] = top(roots[y])
             links.append((x, y))
     return _links(rows, [x for x, _ in links], [y for _, y in links])
@@ -193,20 +204,21 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         _shingle_sets, f"node {kind}, shingles array<bigint>"), "shingle-sets")
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     sets = _shingles_of(docs, pairs.select("a").union(pairs.select("b")))
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(100 * common >= SIMILARITY_PERCENT * (F.size("sa") + F.size("sb") - common)).select("a", "b")
+    return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets of distinct 5-word shingles have a Jaccard
-    similarity of 0.85 or more, and ``component_id`` is the smallest id that a document
+    similarity of ``similarity_percent`` or more, and ``component_id`` is the smallest id that a document
     reaches over links.  ``kept`` marks the document with that id.
 
     A text of one to four words has its whole sequence as its only shingle.  A text that is
@@ -225,20 +237,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .select(F.col("id").alias("node"), "n_shingles", "registers"), "nodes")
     width = 2 * KEY_REGISTERS
     keys = nodes.select("node", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(KEYS)])).alias("number", "key"))
+        F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(key_count(similarity_percent))])).alias("number", "key"))
     pair, row = f"a {kind}, b {kind}", f"node {kind}, key bigint, number int"
 
     alone = F.col("node").alias("root")
     likely = _shared_keys(keys.select("*", alone)).join(nodes.select("*", alone), "node")
-    links = stage(_confirmed(docs, _by_key(likely, _likely_links, pair)), "links")
+    links = stage(_confirmed(docs, _by_key(likely, partial(_likely_links, percent=similarity_percent), pair),
+                             similarity_percent), "links")
 
     roots = stage(connected_components(links), "roots")
     root = F.coalesce("root", "node").alias("root")
     rooted = nodes.join(roots, "node", "left").select(*nodes.columns, root)
     apart = _shared_keys(keys.join(roots, "node", "left").select(*keys.columns, root)).join(rooted, "node")
-    open_ = stage(_by_key(apart, _undecided, row), "undecided")
+    open_ = stage(_by_key(apart, partial(_undecided, percent=similarity_percent), row), "undecided")
     full = open_.join(rooted, "node").join(_shingles_of(docs, open_.select("node")), "node")
-    roots = connected_components(links.union(_by_key(full, _confirmed_links, pair)))
+    roots = connected_components(links.union(
+        _by_key(full, partial(_confirmed_links, percent=similarity_percent), pair)))
     owners = classes.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
     found = summaries.join(owners, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("id"))

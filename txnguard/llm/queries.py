@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and the one that stays."""
-    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), similarity_percent=85)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
