@@ -26,15 +26,23 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return predicted.where(sure).select(*docs.columns)
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    return docs.join(small(stage(dropped, "dropped"), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` without the keys in ``dropped``."""
+    return docs.join(small(stage(dropped, "dropped"), BROADCAST_IDS), key, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(
-        docs, similarity_percent=SIMILARITY_PERCENT).where("NOT kept").select("doc_id"))
+    """Keep one row of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    Ids may be missing or repeated, so groups are found on a key of each row.  The keyed rows
+    are staged, as the key must be the same each time they are read.
+    """
+    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates.near_duplicates(rows, "row", similarity_percent=SIMILARITY_PERCENT)
+    groups = stage(found.select("row", "component_id").join(rows.select("row", "doc_id"), "row"), "groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    stays = groups.groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return _without(rows, groups.join(stays, "row", "left_anti").select("row"), "row").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -65,6 +65,14 @@ def test_the_corpus_loses_copies_from_a_similarity_of_80_percent(spark):
     assert 1000 in left and 1001 not in left
 
 
+def test_the_corpus_keeps_one_row_of_each_group(spark):
+    copied, other, nameless = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, copied), (1, copied), (2, copied), (2, other), (None, nameless), (None, nameless), (3, nameless), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left) == [(1, copied), (2, other), (3, nameless), (4, None)]
+
+
 def test_pairs_at_the_limit_are_missed_equally_rarely():
     for percent in (80, 85, 90):
         assert (1 - (percent / 100) ** 4) ** key_count(percent) <= 7.5e-6
