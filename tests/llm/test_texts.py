@@ -55,6 +55,21 @@ def test_personal_data_is_found_and_redacted(spark):
     assert found[1].redacted == "write to [EMAIL] now" and not found[2].spans and found[3].redacted == "nothing here"
 
 
+def test_personal_data_in_other_formats_is_found(spark):
+    # made up for the test: addresses, numbers and keys that belong to nobody
+    key = lambda i: hashlib.md5(str(i).encode()).hexdigest()
+    rows = [(i, text) for i in range(200) for text in (
+        f"write to user{i}@host{i}.com today", f"or call +1 (212) 555-{1000 + i} with", f"use token={key(i)} today")]
+    rows += [(900 + i, f"write to user{i} (at) host{i} (dot) com today") for i in range(100, 120)]
+    rows += [(2000 + i, f"or call (212) 555-{3000 + i} with") for i in range(20)]
+    rows += [(3000 + i, f"use {key(-i - 1)} today") for i in range(20)]
+    docs = spark.createDataFrame(rows, TEXT)
+    found = pii.find_pii(docs.where("doc_id >= 1000"), pii.fit_pii_model(docs)).collect()
+    for first, kind in ((1000, "email"), (2000, "phone"), (3000, "secret")):
+        own = [r for r in found if first <= r.doc_id < first + 20]
+        assert sum(any(s.kind == kind for s in r.spans) for r in own) >= 18, kind
+
+
 def test_shards_move_only_into_the_new_one(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 3)) for i in range(3000)] + [(None, None)], TEXT)
     rows = sharding.assign_shards(docs, weights=(1.0, 1.0, 2.0)).collect()

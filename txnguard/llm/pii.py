@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ STRICT = ("email", "ip", "card", "phone")
 KINDS = (*STRICT, "secret")
 SAMPLE_ROWS = 20_000
 PRECISION = 0.9
+#: Weight of a candidate that nothing confirms: it may be right all the same.
+UNCONFIRMED = 0.2
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -94,6 +97,48 @@ def proposals(text: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def _rewritten(kind: str, own: str) -> str:
+    """Confirmed personal data in a format that the strict rules miss; its check sum picks the format."""
+    pick = zlib.crc32(own.encode("utf-8", "replace"))
+    if kind == "email":
+        at, dot = ((" (at) ", " (dot) "), ("(at)", "."), (" @ ", "."), ("[at]", "[dot]"))[pick % 4]
+        name, _, host = own.partition("@")
+        return name + at + host.replace(".", dot)
+    if kind == "ip":
+        return own.replace(".", (" . ", ". ", "-", ", ")[pick % 4])
+    if kind == "card":
+        digits = re.sub("[^0-9]", "", own)
+        return (".", "/", " - ", "--")[pick % 4].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if kind == "phone":
+        return own[1:] if pick % 2 else re.sub(r"^\+[0-9]{1,3}[ .-]+(?=(?:[^0-9]*[0-9]){7})", "", own).lstrip("+")
+    return re.sub(r"^[^=:]*[=:]\s*[\"']?", "", own)
+
+
+def examples(text: str) -> Iterator[tuple[str, int, list[float]]]:
+    """Kind, label and description of what the trees learn from.
+
+    Confirmed data is rewritten within its own surroundings, so that right examples have the
+    formats that the trees are asked about.  Candidates outside strict spans have the label 0.
+    """
+    strict = strict_spans(text)
+    sure = list(strict)
+    for span in proposals(text):
+        if any(a < span[2] and span[1] < b for _, a, b in strict):
+            continue
+        right = span[0] == "secret" and bool(_SURE_SECRET.match(text, span[1]))
+        if right:
+            sure.append(span)
+        yield span[0], int(right), describe(text, span)
+    for kind, start, end in sure:
+        before, own = text[max(0, start - 30) : start], _rewritten(kind, text[start:end])
+        if own == text[start:end]:
+            continue
+        near = before + own + text[end : end + 30]
+        for span in proposals(near):
+            if span[0] == kind and span[1] < len(before) + len(own) and len(before) < span[2]:
+                yield kind, 1, describe(near, span)
+
+
 def describe(text: str, span: tuple[str, int, int]) -> list[float]:
     """Shape of a candidate and of the text around it.
 
@@ -167,18 +212,20 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, kinds: list[str], rounds: in
     A kind's threshold is the lowest score above which at least ``PRECISION`` of the rest are right.
     """
     held = np.arange(len(y)) % 5 == 0
+    weight = np.where(y > 0, 1.0, UNCONFIRMED)
     cuts = [np.unique(np.quantile(column, np.linspace(0.02, 0.98, 25))) if len(y) else np.empty(0) for column in x.T]
     binned = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T, strict=True)], axis=1)
     margin, trees = np.zeros(len(y)), []
     for _ in range(rounds if len(y) else 0):
         p = 1 / (1 + np.exp(-margin))
-        feature, cut, value = _tree(x[~held], cuts, binned[~held], (p - y)[~held], (p * (1 - p))[~held])
+        feature, cut, value = _tree(x[~held], cuts, binned[~held], (weight * (p - y))[~held], (weight * p * (1 - p))[~held])
         trees.append((feature, cut, rate * value))
         margin += BoostedTrees(*(np.array([part]) for part in trees[-1]), 1.0, 0.0, {}).margins(x)
     parts = [np.array(part) for part in zip(*trees, strict=True)] or [np.empty((0, 7), np.int64)] * 3
     slope, offset = 1.0, 0.0
     for _ in range(200 if held.any() else 0):  # Platt scaling by gradient steps
         gap = 1 / (1 + np.exp(-np.clip(slope * margin[held] + offset, -30, 30))) - y[held]
+        gap *= weight[held] / weight[held].mean()
         slope -= 0.05 * (gap * margin[held]).mean()
         offset -= 0.05 * gap.mean()
     score = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
@@ -186,26 +233,24 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, kinds: list[str], rounds: in
     for kind in KINDS:
         own = held & (np.array(kinds) == kind)
         order = np.argsort(-score[own], kind="stable")
-        right = np.cumsum(y[own][order]) / np.arange(1, own.sum() + 1)
+        right = np.cumsum(y[own][order]) / np.cumsum(weight[own][order])
         good = np.flatnonzero(right >= PRECISION)
         thresholds[kind] = max(0.5, float(score[own][order][good[-1]])) if len(good) else 1.1
     return BoostedTrees(*parts, slope, offset, thresholds)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates with their description, and whether a strict format confirms them."""
+    """The examples of all texts."""
     for batch in batches:
         kinds, labels, rows = [], [], []
         for value in batch.column(0):
             text = value.as_py() or ""
             if not _HINTS.search(text):
                 continue
-            strict = strict_spans(text)
-            for span in proposals(text):
-                kinds.append(span[0])
-                labels.append(int(bool(_SURE_SECRET.match(text, span[1])) if span[0] == "secret" else any(
-                    s[0] == span[0] and s[1] < span[2] and span[1] < s[2] for s in strict)))
-                rows.append(describe(text, span))
+            for kind, label, row in examples(text):
+                kinds.append(kind)
+                labels.append(label)
+                rows.append(row)
         yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(labels, pa.int32()),
                                           pa.array(rows, pa.list_(pa.float64()))], ["kind", "label", "description"])
 
@@ -213,8 +258,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_pii_model(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
     """Learn what confirmed candidates look like, from about ``sample_rows`` candidates.
 
-    Candidates that agree with a strict format count as right, the others as wrong.  The trees
-    do not see the strict rules, so others of the same looks get a high score as well.
+    Confirmed data in other formats counts as right.  Other candidates count as wrong with a low
+    weight, as some of them are personal data that nothing confirms.
     """
     prepare(docs.sparkSession)
     found = stage(docs.select(text_col).mapInArrow(_examples, "kind string, label int, description array<double>"),
