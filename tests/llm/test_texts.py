@@ -70,6 +70,15 @@ def test_personal_data_in_other_formats_is_found(spark):
         assert sum(any(s.kind == kind for s in r.spans) for r in own) >= 18, kind
 
 
+def test_rare_secrets_are_found_among_many_numbers(spark):
+    # made up for the test
+    rows = [(i, f"row 12 {i % 900 + 100} 4{i % 89 + 10} 77 end") for i in range(4000)]
+    rows += [(9000 + i, f"use token={hashlib.md5(str(i).encode()).hexdigest()} today") for i in range(12)]
+    docs = spark.createDataFrame(rows, TEXT)
+    found = pii.find_pii(docs.where("doc_id >= 9000"), pii.fit_pii_model(docs, sample_rows=200)).collect()
+    assert all(any(s.kind == "secret" for s in r.spans) for r in found)
+
+
 def test_shards_move_only_into_the_new_one(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 3)) for i in range(3000)] + [(None, None)], TEXT)
     rows = sharding.assign_shards(docs, weights=(1.0, 1.0, 2.0)).collect()

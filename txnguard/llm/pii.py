@@ -30,6 +30,7 @@ STRICT = ("email", "ip", "card", "phone")
 KINDS = (*STRICT, "secret")
 SAMPLE_ROWS = 20_000
 PRECISION = 0.9
+STEPS = 1000
 #: Weight of a candidate that nothing confirms: it may be right all the same.
 UNCONFIRMED = 0.2
 
@@ -206,11 +207,8 @@ def _tree(x: np.ndarray, cuts: list[np.ndarray], binned: np.ndarray, gap: np.nda
     return feature, cut, value
 
 
-def fit_boosted_trees(x: np.ndarray, y: np.ndarray, kinds: list[str], rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
-    """Fit on four fifths of the candidates; calibrate and choose thresholds on the rest.
-
-    A kind's threshold is the lowest score above which at least ``PRECISION`` of the rest are right.
-    """
+def fit_boosted_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
+    """Fit on four fifths of the candidates and calibrate on the rest; thresholds are not set."""
     held = np.arange(len(y)) % 5 == 0
     weight = np.where(y > 0, 1.0, UNCONFIRMED)
     cuts = [np.unique(np.quantile(column, np.linspace(0.02, 0.98, 25))) if len(y) else np.empty(0) for column in x.T]
@@ -228,15 +226,26 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, kinds: list[str], rounds: in
         gap *= weight[held] / weight[held].mean()
         slope -= 0.05 * (gap * margin[held]).mean()
         offset -= 0.05 * gap.mean()
-    score = 1 / (1 + np.exp(-np.clip(slope * margin + offset, -30, 30)))
+    return BoostedTrees(*parts, slope, offset, {})
+
+
+def choose_thresholds(counts: list[tuple[str, int, int, int]]) -> dict[str, float]:
+    """Threshold of each kind from counts of (kind, label, score step).
+
+    It is the lowest score above which at least ``PRECISION`` are right, or the score with the
+    highest share if none reaches that, but 0.5 at least.
+    """
     thresholds = {}
     for kind in KINDS:
-        own = held & (np.array(kinds) == kind)
-        order = np.argsort(-score[own], kind="stable")
-        right = np.cumsum(y[own][order]) / np.cumsum(weight[own][order])
-        good = np.flatnonzero(right >= PRECISION)
-        thresholds[kind] = max(0.5, float(score[own][order][good[-1]])) if len(good) else 1.1
-    return BoostedTrees(*parts, slope, offset, thresholds)
+        right, wrong = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
+        for _, label, step, n in (c for c in counts if c[0] == kind):
+            (right if label else wrong)[step] += n
+        right, wrong = np.cumsum(right[::-1])[::-1], np.cumsum(wrong[::-1])[::-1]
+        share = right / np.maximum(right + UNCONFIRMED * wrong, 1e-9)
+        good = np.flatnonzero(share >= PRECISION)
+        best = good[0] if len(good) else share.argmax()
+        thresholds[kind] = max(0.5, float(best) / STEPS)
+    return thresholds
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,16 +267,31 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_pii_model(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> BoostedTrees:
     """Learn what confirmed candidates look like, from about ``sample_rows`` candidates.
 
+    Each kind has its share of the sample, and thresholds come from the scores of all candidates.
+
     Confirmed data in other formats counts as right.  Other candidates count as wrong with a low
     weight, as some of them are personal data that nothing confirms.
     """
     prepare(docs.sparkSession)
     found = stage(docs.select(text_col).mapInArrow(_examples, "kind string, label int, description array<double>"),
                   "pii-candidates")
-    sample = found.sample(min(1.0, sample_rows / max(found.count(), 1)), seed=4).toArrow()
+    group = F.concat("kind", F.col("label").cast("string"))
+    sizes = {row[0]: row[1] for row in found.groupBy(group).count().collect()}
+    sample = found.sampleBy(group, {g: min(1.0, sample_rows / len(sizes) / n) for g, n in sizes.items()}, seed=4).toArrow()
     width = len(describe("0", ("ip", 0, 1)))
     x = np.array(sample["description"].to_pylist(), dtype=np.float64).reshape(-1, width)
-    return fit_boosted_trees(x, sample["label"].to_numpy().astype(np.float64), sample["kind"].to_pylist())
+    model = fit_boosted_trees(x, sample["label"].to_numpy().astype(np.float64))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(2).flatten().to_numpy().reshape(-1, width)
+            step = (shared.value.probabilities(rows) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(step)], ["kind", "label", "step"])
+
+    counts = found.mapInArrow(steps, "kind string, label int, step bigint").groupBy("kind", "label", "step").count()
+    model.thresholds = choose_thresholds([tuple(row) for row in counts.collect()])
+    return model
 
 
 def find_spans(text: str, model: BoostedTrees) -> list[tuple[str, int, int, bool]]:
