@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (chat, decontamination, languages, mixing, near_duplicates, perplexity, pii, quality, sharding,
-               suffix_tree)
+from . import (chat, decontamination, languages, mixing, near_duplicates, perplexity, pii, quality, repeated_lines,
+               resampling, sharding, suffix_tree)
 
 #: Sources that belong to one domain of the mix; all others are in the domain "curated".
 CRAWLED_SOURCES = ("src0",)
@@ -107,3 +107,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit_language_model(docs.where(~held_out))
     return languages.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them other documents repeat, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    cleaned = repeated_lines.drop_repeated_lines(docs, repeated_lines.insert_documents(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth of all documents of 20 words or more that is drawn to resemble the benchmark's texts."""
+    return resampling.importance_resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

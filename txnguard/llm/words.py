@@ -114,6 +114,39 @@ def slices(column: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[tuple[
         yield first, run
 
 
+def word_bytes(split_: Words, which: np.ndarray) -> pa.Array:
+    """The chosen words as an Arrow column of bytes."""
+    size = split_.ends[which] - split_.starts[which]
+    ends = np.cumsum(size)
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(split_.starts[which] - (ends - size), size)
+    offsets = np.concatenate(([0], ends)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(split_.data_bytes()[at])])
+
+
+def tally(counts: Iterator[tuple[np.ndarray, np.ndarray, pa.Array]],
+          most: int = 1_500_000) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Merge counts of words (hashes, counts, bytes) over a task, in parts of about ``most`` words at most."""
+    held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []
+    waiting = 0
+
+    def merged() -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        found, first, where = np.unique(np.concatenate([h[0] for h in held]), return_index=True, return_inverse=True)
+        n = np.bincount(where, weights=np.concatenate([h[1] for h in held]), minlength=len(found))
+        return found, n.astype(np.int64), pa.concat_arrays([h[2] for h in held]).take(pa.array(first))
+
+    for part in counts:
+        held.append(part)
+        waiting += len(part[0])
+        if waiting > most:
+            held = [merged()]
+            waiting = len(held[0][0])
+            if waiting > most // 2:
+                yield held[0]
+                held, waiting = [], 0
+    if held:
+        yield merged()
+
+
 def runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` consecutive words from each position (shorter by length - 1)."""
     n = len(hashes) - length + 1
