@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from txnguard.operators import cleaning, quantiles
 
 
@@ -37,8 +39,8 @@ def test_float_narrowing_overflow_is_infinite(spark):
     assert vals[0] == float("inf") and abs(vals[1] - 0.1) < 1e-8 and vals[2] is None and np.isnan(vals[3])
 
 
-@pytest.mark.parametrize("limit", [100_000, 7])
-def test_exact_medians_match_numpy(spark, limit):
+@pytest.mark.parametrize("accuracy", [10_000, 50, 20])
+def test_exact_medians_match_numpy(spark, accuracy):
     rng = np.random.default_rng(3)
     # skewed values with many ties, a column with gaps and NaN, and an even count
     a = np.round(rng.exponential(10, 2001), 1)
@@ -47,11 +49,23 @@ def test_exact_medians_match_numpy(spark, limit):
     c[::7] = np.nan
     rows = [(float(x), float(y), None if np.isnan(z) else float(z)) for x, y, z in zip(a, b, c)]
     rows.append((float("nan"), 2.0, float("nan")))
-    df = spark.createDataFrame(rows, "a double, b double, c double")
-    got = quantiles.exact_medians(df, ["a", "b", "c"], collect_limit=limit, bins=16)
+    df = spark.createDataFrame(rows, "a double, b double, c double").withColumns({
+        "d": F.lit(None).cast("double"), "e": F.lit(7), "f": F.exp(F.col("a") * 30)})  # none, constant, over many magnitudes
+    got = quantiles.exact_medians(df, ["a", "b", "c", "d", "e", "f"], accuracy=accuracy)
     assert got["a"] == np.median(a)
     assert got["b"] == np.median(np.append(b, 2.0))
     assert got["c"] == np.median(c[~np.isnan(c)])
+    spread = [r.f for r in df.select("f").collect() if not np.isnan(r.f)]
+    assert got["d"] is None and got["e"] == 7 and got["f"] == np.median(spread)
+
+
+def test_half_way_median_fills_whole_numbers(spark):
+    """A column without gaps in training keeps its half-way median for gaps in new rows."""
+    from txnguard.plans.feature_jobs import ImputedMatrix
+
+    matrix = ImputedMatrix.fit(spark.createDataFrame([(1, 0, 1), (2, 0, 2)], "txn_id long, is_fraud long, card1 long"))
+    new = spark.createDataFrame([(3, None), (4, 9)], "txn_id long, card1 long")
+    assert sorted(r.card1 for r in matrix.rows(new).collect()) == [1.5, 9.0]
 
 
 def test_approx_median_rank_bound(spark):

@@ -57,3 +57,22 @@ def test_feature_fit_matches_pandas(spark, tiny_dir, tmp_path):
     # copies of one transaction are identical rows, so sorting by id aligns the two tables
     assert g.shape == w.shape
     assert np.allclose(g, w, rtol=0, atol=1e-9)
+
+
+def test_reloaded_state_gives_the_same_features(spark, tiny_dir):
+    """Every feature of every new row is equal after saving the state and loading it in a new session."""
+    from txnguard.plans import feature_jobs
+
+    training = feature_jobs.prepare_training(spark, tiny_dir)
+    new = feature_jobs.new_joined(spark, tiny_dir)
+    in_memory = training.state.transform(new, keep=["txn_id", "received_at"])
+    fresh = spark.newSession()
+    loaded = feature_jobs.FeatureState.load(fresh, f"{training.root}/features")
+    reloaded = loaded.transform(feature_jobs.new_joined(fresh, tiny_dir), keep=["txn_id", "received_at"])
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("txn_id", "received_at", "features").collect())
+
+    assert rows(in_memory) == rows(reloaded)
+    assert np.allclose(training.state.projected(training.cleaned, keep=["txn_id"]).orderBy("txn_id").first().pca,
+                       loaded.projected(training.cleaned, keep=["txn_id"]).orderBy("txn_id").first().pca, rtol=0, atol=1e-12)

@@ -1,37 +1,34 @@
 """Exact and approximate medians of many numeric columns at once.
 
 ``F.median`` keeps every distinct value of a column in one aggregation buffer,
-which does not survive a large table.  ``exact_medians`` instead runs a
-distributed selection:
-
-1. one aggregate per column gives the count, min, max and a narrow bracket
-   around the middle rank from ``percentile_approx`` (a mergeable sketch);
-2. one pass counts the values below each bracket and groups the values inside it
-   into (value, count) pairs under a capped collect; when both middle ranks fall
-   inside, the median is read off at once (the usual case); a bracket that misses
-   is widened to [min, max], and an over-budget collect falls back to counting;
-3. while a bracket still holds more than ``collect_limit`` values, a histogram of
-   ``bins`` equal-width bins narrows it to the bins holding the middle ranks;
-4. the few ``(value, count)`` pairs left inside each bracket are brought to the
-   driver and the middle values are read off exactly.
-
-Every pass is one aggregate with per-column expressions (partial on the map
-side); only values inside a bracket are unpivoted, so no task ever holds more than
-the bounded bracket.  NaN and null are ignored.  The median of an
-even count is the mean of the two middle values, as NumPy computes it.
+which does not survive a large table.  ``exact_medians`` narrows the search by
+counting instead.  Each column has a bracket of values that holds its middle ranks:
+
+1. a quantile sketch of the values in the bracket proposes a narrower one;
+2. an exact count of the values below, on and between its ends tells whether the
+   middle ranks are still inside, and whether they are the ends themselves.
+
+The first sketch leaves about four of 1,000 values in the bracket, later ones four of 10,000
+of these, and once few are left the sketch is exact.  So a column with a common median takes
+one round, others take two, and a hundred billion rows take four.  Every pass is one plain aggregate over all columns, and
+only brackets and counts reach the driver, whatever the size of the table.
+
+NaN and null are ignored.  The median of an even count is the mean of the two middle
+values, as NumPy computes it.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 
 
-def _value(c: str):
+def _value(c: str) -> Column:
     """The column as double, with NaN turned into NULL."""
     x = F.col(c).cast("double")
     return F.nanvl(x, F.lit(None).cast("double"))
@@ -49,187 +46,72 @@ def approx_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCUR
     return {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
-def _in_bracket_pairs(df: DataFrame, brackets: dict[str, tuple[float, float]]) -> dict[str, list[tuple[float, int]]]:
-    """(value, count) pairs of each column inside its bracket; only in-bracket values are unpivoted."""
-    names = list(brackets)
-    entries = F.array(*[
-        F.when((_value(c) >= F.lit(lo)) & (_value(c) <= F.lit(hi)),
-               F.struct(F.lit(c).alias("c"), _value(c).alias("x")))
-        for c, (lo, hi) in ((c, brackets[c]) for c in names)
-    ])
-    kept = F.filter(entries, lambda e: e.isNotNull())
-    rows = (df.select(F.explode(kept).alias("p")).select("p.c", "p.x")
-            .groupBy("c", "x").count().collect())
-    out: dict[str, list[tuple[float, int]]] = {}
-    for r in rows:
-        out.setdefault(r["c"], []).append((r["x"], int(r["count"])))
-    return out
-
-
-def exact_medians(
-    df: DataFrame,
-    cols: list[str],
-    collect_limit: int = 100_000,
-    bins: int = 1024,
-    accuracy: int = DEFAULT_ACCURACY,
-    max_rounds: int = 12,
-) -> dict[str, float | None]:
+@dataclass
+class _Bracket:
+    """Values from ``low`` to ``high`` of a column with ``n`` values: ``below`` are smaller, ``inside`` are within.
+
+    It is cut at the middle ranks, or beside them by ``margin``, a share of its values.
+    """
+
+    n: int
+    low: float
+    high: float
+    below: int
+    inside: int
+    margin: float
+
+    def shares(self) -> list[float]:
+        first, last = (self.n - 1) // 2 - self.below, self.n // 2 - self.below
+        return [max(0.0, (first + 0.5) / self.inside - self.margin), min(1.0, (last + 0.5) / self.inside + self.margin)]
+
+
+def exact_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURACY,
+                  max_rounds: int = 20) -> dict[str, float | None]:
     """Exact median per column; None for a column without values."""
     if not cols:
         return {}
-    margin = 2.0 / accuracy
-    qs = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = _value(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"),
-                 F.percentile_approx(x, qs, accuracy).alias(f"q{i}")]
-    stats = df.agg(*aggs).collect()[0]
-
-    result: dict[str, float | None] = {c: None for c in cols}
-    n_of: dict[str, int] = {}
-    full: dict[str, tuple[float, float]] = {}
-    brackets: dict[str, tuple[float, float]] = {}
-    for i, c in enumerate(cols):
-        n_of[c] = int(stats[f"n{i}"])
-        if n_of[c] == 0:
-            continue
-        mn, mx = stats[f"mn{i}"], stats[f"mx{i}"]
-        full[c] = (mn, mx)
-        if mn == mx:
-            result[c] = float(mn)
-            continue
-        brackets[c] = (float(stats[f"q{i}"][0]), float(stats[f"q{i}"][1]))
-
-    if brackets:
-        _first_round(df, brackets, n_of, full, result, collect_limit)
+    values = df.select(*[_value(c).alias(f"x{i}") for i, c in enumerate(cols)])
+    margin, coarse = 2.0 / accuracy, max(accuracy // 10, 10)  # a close sketch of all values would take most of the time
+    ends = f"array({0.5 - min(0.5, 2 / coarse):.12f}D, {0.5 + min(0.5, 2 / coarse):.12f}D)"
+    # SQL text, as hundreds of column objects take longer to build than the query to run
+    first = values.selectExpr(*[e for i in range(len(cols)) for e in (
+        f"count(x{i})", f"percentile_approx(x{i}, {ends}, {coarse})")]).first()
+    result: dict[int, float | None] = dict.fromkeys(range(len(cols)))
+    open_ = {i: _Bracket(first[2 * i], -math.inf, math.inf, 0, first[2 * i], 2 / coarse) for i in result if first[2 * i]}
+    cuts = {i: first[2 * i + 1] for i in open_}
 
     for _ in range(max_rounds):
-        if not brackets:
-            break
-        names = list(brackets)
-        aggs = []
-        for j, c in enumerate(names):
-            lo, hi = brackets[c]
-            x = _value(c)
-            aggs += [F.count(F.when(x < F.lit(lo), 1)).alias(f"b{j}"),
-                     F.count(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)), 1)).alias(f"i{j}")]
-        row = df.agg(*aggs).collect()[0]
-        small: dict[str, tuple[float, float, int]] = {}
-        large: dict[str, tuple[float, float, int]] = {}
-        for j, c in enumerate(names):
-            lo, hi = brackets[c]
-            below, inside = int(row[f"b{j}"]), int(row[f"i{j}"])
-            n = n_of[c]
-            r_lo, r_hi = (n - 1) // 2, n // 2
-            if not (below <= r_lo and r_hi < below + inside):
-                # the sketch bracket missed a middle rank: fall back to the full range
-                brackets[c] = full[c]
+        if not open_:
+            return {c: result[i] for i, c in enumerate(cols)}
+        names = list(open_)
+        counts = values.selectExpr(*[e for i in names for e in (
+            f"count_if(x{i} < {_number(cuts[i][0])})", f"count_if(x{i} = {_number(cuts[i][0])})",
+            f"count_if({_within(i, *cuts[i])})", f"count_if(x{i} = {_number(cuts[i][1])})")]).first()
+        for at, i in enumerate(names):
+            below, at_low, inside, at_high = counts[4 * at : 4 * at + 4]
+            own, (low, high) = open_[i], cuts[i]
+            lower, upper = (own.n - 1) // 2, own.n // 2
+            if not below <= lower <= upper < below + inside:
+                own.margin = 4 * max(own.margin, 1 / accuracy)  # the sketch missed: cut the same bracket less closely
                 continue
-            if lo == hi:
-                result[c] = lo
-                del brackets[c]
-            elif inside <= collect_limit:
-                small[c] = (lo, hi, below)
+            # the middle values, where they are ends of the bracket
+            middle = [low if rank < below + at_low else high if rank >= below + inside - at_high else None for rank in (lower, upper)]
+            if None in middle:
+                open_[i] = _Bracket(own.n, low, high, below, inside, margin if inside > accuracy / 4 else 0.0)
             else:
-                large[c] = (lo, hi, below)
-
-        if small:
-            pairs = _in_bracket_pairs(df, {c: (v[0], v[1]) for c, v in small.items()})
-            for c, (lo, hi, below) in small.items():
-                n = n_of[c]
-                result[c] = _middle(sorted(pairs.get(c, [])), (n - 1) // 2 - below, n // 2 - below)
-                del brackets[c]
-
-        if large:
-            names = list(large)
-            bin_exprs = []
-            for c in names:
-                lo, hi, _ = large[c]
-                x = _value(c)
-                b = F.least(F.floor((x - F.lit(lo)) / F.lit(hi - lo) * bins), F.lit(bins - 1)).cast("int")
-                bin_exprs.append(F.when((x >= F.lit(lo)) & (x <= F.lit(hi)),
-                                        F.struct(F.lit(c).alias("c"), b.alias("bin"))))
-            kept = F.filter(F.array(*bin_exprs), lambda e: e.isNotNull())
-            hist = (df.select(F.explode(kept).alias("p")).select("p.c", "p.bin")
-                    .groupBy("c", "bin").count().collect())
-            counts_by: dict[str, dict[int, int]] = {}
-            for r in hist:
-                counts_by.setdefault(r["c"], {})[r["bin"]] = int(r["count"])
-            for c, (lo, hi, below) in large.items():
-                n = n_of[c]
-                r_lo, r_hi = (n - 1) // 2, n // 2
-                acc = below
-                b_lo = b_hi = None
-                for k in sorted(counts_by.get(c, {})):
-                    cnt = counts_by[c][k]
-                    if b_lo is None and r_lo < acc + cnt:
-                        b_lo = k
-                    if b_hi is None and r_hi < acc + cnt:
-                        b_hi = k
-                        break
-                    acc += cnt
-                w = (hi - lo) / bins
-                slack = abs(hi - lo) * 1e-9
-                brackets[c] = (max(lo, lo + b_lo * w - slack), min(hi, lo + (b_hi + 1) * w + slack))
-    if brackets:
-        raise RuntimeError(f"median selection did not converge for {sorted(brackets)}")
-    return result
-
-
-def _first_round(df: DataFrame, brackets: dict, n_of: dict, full: dict, result: dict, collect_limit: int) -> None:
-    """Count below each bracket and collect the in-bracket values in ONE pass.
-
-    Rows below a bracket are grouped into one counter row per column; rows inside
-    it into (value, count) pairs; rows above it are dropped.  The collect is capped:
-    when the pairs exceed the budget, nothing is decided here and the caller's
-    count-then-collect rounds take over.  Columns whose bracket misses a middle
-    rank are widened to their full range.
-    """
-    names = list(brackets)
-    entries = []
-    for c in names:
-        lo, hi = brackets[c]
-        x = _value(c)
-        entries.append(
-            F.when(x < F.lit(lo), F.struct(F.lit(c).alias("c"), F.lit(0).alias("k"), F.lit(None).cast("double").alias("x")))
-            .when(x <= F.lit(hi), F.struct(F.lit(c).alias("c"), F.lit(1).alias("k"), x.alias("x"))))
-    kept = F.filter(F.array(*entries), lambda e: e.isNotNull())
-    budget = collect_limit * len(names) + len(names)
-    rows = (df.select(F.explode(kept).alias("p")).select("p.c", "p.k", "p.x")
-            .groupBy("c", "k", "x").count().limit(budget + 1).collect())
-    if len(rows) > budget:
-        return
-    below = {c: 0 for c in names}
-    pairs: dict[str, list[tuple[float, int]]] = {c: [] for c in names}
-    for r in rows:
-        if r["k"] == 0:
-            below[r["c"]] = int(r["count"])
-        else:
-            pairs[r["c"]].append((r["x"], int(r["count"])))
-    for c in names:
-        n = n_of[c]
-        r_lo, r_hi = (n - 1) // 2, n // 2
-        inside = sum(cnt for _, cnt in pairs[c])
-        if below[c] <= r_lo and r_hi < below[c] + inside:
-            result[c] = _middle(sorted(pairs[c]), r_lo - below[c], r_hi - below[c])
-            del brackets[c]
-        else:
-            brackets[c] = full[c]
-
-
-def _middle(values: list[tuple[float, int]], r_lo: int, r_hi: int) -> float:
-    """Mean of the values at 0-based ranks r_lo and r_hi of a sorted (value, count) list."""
-    acc = 0
-    v_lo = v_hi = math.nan
-    found_lo = False
-    for v, cnt in values:
-        if not found_lo and r_lo < acc + cnt:
-            v_lo, found_lo = v, True
-        if r_hi < acc + cnt:
-            v_hi = v
-            break
-        acc += cnt
-    if v_lo == v_hi:
-        return v_lo
-    return (v_lo + v_hi) / 2
+                result[i] = middle[0] if middle[0] == middle[1] else (middle[0] + middle[1]) / 2
+                del open_[i]
+        if open_:
+            sketches = values.selectExpr(*[
+                f"percentile_approx(CASE WHEN {_within(i, own.low, own.high)} THEN x{i} END, "
+                f"array({', '.join(f'{share:.12f}D' for share in own.shares())}), {accuracy})" for i, own in open_.items()]).first()
+            cuts = dict(zip(open_, sketches, strict=True))
+    raise RuntimeError(f"median selection did not converge for {[cols[i] for i in open_]}")
+
+
+def _number(x: float) -> str:
+    return f"double('{x!r}')"
+
+
+def _within(i: int, low: float, high: float) -> str:
+    return f"x{i} BETWEEN {_number(low)} AND {_number(high)}"

@@ -12,20 +12,18 @@
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import PCA
 from pyspark.ml.feature import PCAModel as MLPCAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import DenseMatrix, DenseVector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package, work_dir
+from ..session import ship_package
 
 
 @dataclass
@@ -146,43 +144,37 @@ class PCAModel:
     components: np.ndarray    # k x d, rows are unit eigenvectors
     variances: np.ndarray     # k eigenvalues of Z'Z / (N - 1)
     mean: np.ndarray          # d, the mean of the input rows (subtracted before projecting)
-    _ml: MLPCAModel | None = field(default=None, repr=False, compare=False)
+    _ml: tuple[MLPCAModel, np.ndarray] | None = field(default=None, repr=False, compare=False)
 
     @property
     def k(self) -> int:
         return self.components.shape[0]
 
-    def spark_model(self, spark, location: str | None = None) -> MLPCAModel:
-        """The components as a Spark ML ``PCAModel`` (JVM matrix-vector products).
+    def spark_model(self, spark: SparkSession) -> tuple[MLPCAModel, np.ndarray]:
+        """The components as a Spark ML model (JVM matrix-vector products), and the sign of each.
 
-        The model is written in Spark ML's persistence layout (metadata JSON plus a
-        Parquet row holding the d x k matrix) and loaded back with ``PCAModel.load``.
+        Spark ML takes no given components.  But the principal components of rows that lie on the
+        components themselves, the earlier ones further out, are just these, up to their signs.
         """
-        if self._ml is not None:
-            return self._ml
-        loc = (location or work_dir(spark, "pca-model")).rstrip("/")
-        uid = f"PCA_{uuid.uuid4().hex[:12]}"
-        meta = {"class": "org.apache.spark.ml.feature.PCAModel", "timestamp": int(time.time() * 1000),
-                "sparkVersion": spark.version, "uid": uid,
-                "paramMap": {"inputCol": _PCA_IN, "k": int(self.k), "outputCol": _PCA_OUT},
-                "defaultParamMap": {"outputCol": f"{uid}__output"}}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{loc}/metadata")
-        d = self.components.shape[1]
-        pc = DenseMatrix(d, self.k, self.components.ravel().tolist())
-        spark.createDataFrame([(pc, DenseVector(self.variances.tolist()))], ["pc", "explainedVariance"]) \
-            .coalesce(1).write.parquet(f"{loc}/data")
-        self._ml = MLPCAModel.load(loc)
+        if self._ml is None:
+            ends = self.components * np.sqrt(np.arange(self.k, 0, -1))[:, None]
+            rows = spark.createDataFrame([(DenseVector(x),) for x in np.concatenate((ends, -ends)).tolist()], [_PCA_IN])
+            model = PCA(k=self.k, inputCol=_PCA_IN, outputCol=_PCA_OUT).fit(rows)
+            products = (model.pc.toArray().T * self.components).sum(axis=1)
+            if not np.allclose(np.abs(products), 1.0, rtol=0, atol=1e-9):
+                raise RuntimeError("the components are not orthonormal")
+            self._ml = model, np.sign(products)
         return self._ml
 
-    def transform(self, df: DataFrame, array_col: str, out_col: str, location: str | None = None) -> DataFrame:
+    def transform(self, df: DataFrame, array_col: str, out_col: str) -> DataFrame:
         """Add ``out_col``: the centred rows of ``array_col`` projected on the components; no whitening."""
-        model = self.spark_model(df.sparkSession, location)
+        model, signs = self.spark_model(df.sparkSession)
         d = self.components.shape[1]
         x = F.col(array_col)
         centred = F.array(*[x[j] - F.lit(float(self.mean[j])) if self.mean[j] != 0.0 else x[j] for j in range(d)])
-        with_in = df.withColumn(_PCA_IN, array_to_vector(centred))
-        out = model.transform(with_in)
-        return out.withColumn(out_col, vector_to_array(F.col(_PCA_OUT))).drop(_PCA_IN, _PCA_OUT)
+        out = model.transform(df.withColumn(_PCA_IN, array_to_vector(centred)))
+        signed = F.zip_with(vector_to_array(_PCA_OUT), F.array(*[F.lit(float(s)) for s in signs]), lambda y, s: y * s)
+        return out.withColumn(out_col, signed).drop(_PCA_IN, _PCA_OUT)
 
 
 def fit_pca(df: DataFrame, array_col: str, columns: list[str], k: int, centre: bool = True) -> PCAModel:
