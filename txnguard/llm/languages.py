@@ -44,10 +44,12 @@ def ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     letters = _is_letter()[codes]
     codes = np.where(letters, codes + np.uint32(1), np.uint32(0))
     offsets = np.concatenate(([0], np.cumsum([len(t) for t in lowered])))
-    pair = codes * _PLACES[0]
-    pair[:-1] += codes[1:] * _PLACES[1]
-    triple = pair.copy()
-    triple[:-2] += codes[2:] * _PLACES[2]
+    second, third = np.append(codes[1:], np.uint32(0)), np.append(codes[2:], np.zeros(2, np.uint32))[: len(codes)]
+    for after in (second, third):  # blanks follow a text, not the next one
+        after[offsets[1:] - 1] = 0
+    third[offsets[1:] - 2] = 0
+    pair = codes * _PLACES[0] + second * _PLACES[1]
+    triple = pair + third * _PLACES[2]
     grams = np.stack([pair, triple + np.uint32(0x27D4EB2F)])
     grams ^= grams >> np.uint32(15)
     grams *= np.uint32(0x2C1B3C6D)

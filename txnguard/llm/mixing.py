@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .tables import stage
+from .tables import free_name, stage
 
 RANGE_BITS = 12
 MAX_LEAVES = 100_000
@@ -46,9 +46,22 @@ def share_out(budget: float, weights: Sequence[float], most: Sequence[float]) ->
     return given
 
 
+def _branch_weights(has: Mapping[str, int], weights: Mapping[str, float]) -> list[float]:
+    """Weights of the branches of a family, which hold the tokens in ``has``."""
+    if not weights:
+        return [1.0] * len(has)
+    given = {n: weights[n] for n in has if n in weights}
+    held, total = sum(has[n] for n, w in given.items() if w > 0), sum(given.values())
+    return [given[n] if n in given else tokens * total / held if held else float(tokens) for n, tokens in has.items()]
+
+
 def leaf_budgets(supply: Mapping[tuple[str, ...], int], weights: Sequence[Mapping[str, float]],
                  budget: float, max_epochs: int) -> dict[tuple[str, ...], float]:
-    """Tokens for every leaf.  ``weights`` has one mapping per level; names not in it weigh 1."""
+    """Tokens for every leaf.  ``weights`` has one mapping per level.
+
+    An empty mapping gives all names of its level one weight.  Elsewhere, names without a
+    weight keep the share of their family's budget that they have of its tokens.
+    """
     result: dict[tuple[str, ...], float] = {}
 
     def descend(leaves: list[tuple[str, ...]], level: int, tokens: float) -> None:
@@ -59,8 +72,8 @@ def leaf_budgets(supply: Mapping[tuple[str, ...], int], weights: Sequence[Mappin
         for leaf in leaves:
             children.setdefault(leaf[level], []).append(leaf)
         names = sorted(children)
-        most = [float(max_epochs * sum(supply[x] for x in children[n])) for n in names]
-        shares = share_out(tokens, [weights[level].get(n, 1.0) for n in names], most)
+        has = {n: sum(supply[x] for x in children[n]) for n in names}
+        shares = share_out(tokens, _branch_weights(has, weights[level]), [float(max_epochs * has[n]) for n in names])
         for name, share in zip(names, shares, strict=True):
             descend(children[name], level + 1, share)
 
@@ -75,7 +88,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Sequence[Map
     """The chosen documents with all their columns and ``epoch``, from 0, added as the last.
 
     ``levels`` are the tree's columns from the top, ``weights`` the target weights of the
-    names on each level (1 for a name without one, 0 leaves it out), and ``budget_share``
+    names on each level (see ``leaf_budgets``; 0 leaves a name out), and ``budget_share``
     is the token budget as a part of all tokens in ``docs``.  A document is repeated for
     each epoch that includes it.  A leaf never gets more tokens than its budget.
 
@@ -120,8 +133,9 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Sequence[Map
         "leaf", F.coalesce("place", F.shiftleft(F.col("range"), 63 - RANGE_BITS) - 1).alias("until"))
     plan = F.broadcast(stage(plan.join(F.broadcast(cut), "leaf", "left"), "plan"))
 
-    chosen = docs.withColumn("_leaf", leaf).join(
-        plan.select(F.col("leaf").alias("_leaf"), F.struct("whole", "until").alias("_plan")), "_leaf")
-    epochs = F.filter(F.sequence(F.lit(0), F.col("_plan.whole")), lambda e: (e < F.col("_plan.whole")) | (
-        order(id_col, "_plan.whole") <= F.col("_plan.until")))
+    own, use = free_name(docs, "leaf"), free_name(docs, "plan")
+    chosen = docs.withColumn(own, leaf).join(
+        plan.select(F.col("leaf").alias(own), F.struct("whole", "until").alias(use)), own)
+    epochs = F.filter(F.sequence(F.lit(0), F.col(f"{use}.whole")), lambda e: (e < F.col(f"{use}.whole")) | (
+        order(id_col, f"{use}.whole") <= F.col(f"{use}.until")))
     return chosen.withColumn("epoch", F.explode(epochs)).select(*[docs[c] for c in docs.columns], "epoch")

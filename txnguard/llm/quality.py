@@ -60,6 +60,7 @@ def features(texts: list[bytes]) -> Features:
         part[name] = np.add.reduceat(table[raw], starts) / np.maximum(size, 1)
     some = np.maximum(counts, 1)
     twice = np.append(split.hashes[1:] == split.hashes[:-1], False)
+    twice[split.offsets[1:][counts > 0] - 1] = False  # the next word belongs to another text
     last = split.data_bytes()[np.maximum(split.ends - 1, 0)] if len(split.ends) else np.empty(0, np.uint8)
     marked = np.isin(last, np.frombuffer(b"*$%&#!|", dtype=np.uint8))
     statistics = np.stack([

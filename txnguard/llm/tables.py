@@ -29,3 +29,11 @@ def small(df: DataFrame, rows: int) -> DataFrame:
     ``df`` must be narrow and cheap to count, such as a staged table.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until ``df`` has no column called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
