@@ -9,6 +9,7 @@ import pytest
 from txnguard.plans import cleaning_jobs as cj
 from txnguard.plans import evaluation_jobs as ej
 from txnguard.plans import feature_jobs as fj
+from txnguard.plans import signal_jobs as sj
 
 TABLES = ("payments", "identities", "new_payments", "new_identities", "detector_scores", "weight_settings")
 
@@ -28,6 +29,8 @@ CASES = [
     ("precision_table", ej.precision_table, ej.PRECISION_TABLE_SQL),
     ("lift_at_k", ej.lift_at_k, ej.LIFT_AT_K_SQL),
     ("average_precision", ej.average_precision, ej.AVERAGE_PRECISION_SQL),
+    ("card_velocity_features", sj.card_velocity_features, sj.CARD_VELOCITY_FEATURES_SQL),
+    ("target_encode", sj.target_encode, sj.TARGET_ENCODE_SQL),
     ("scored_file_report", ej.scored_file_report, ej.SCORED_FILE_REPORT_SQL),
 ]
 
