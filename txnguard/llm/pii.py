@@ -11,6 +11,7 @@ Positions are code points, with the end excluded.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 import zlib
@@ -46,13 +47,14 @@ _BROAD = {
     "ip": re.compile(r"[0-9]{1,3}(?: ?[.,-] ?[0-9]{1,3}){3}"),
     "card": re.compile(r"[0-9](?:[ ./-]{0,2}[0-9]){11,18}"),
     "phone": re.compile(r"[(+]?[0-9][0-9 ()./-]{5,20}[0-9]"),
-    "secret": re.compile(r"(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,80}"
-                         r"|\b(?=[A-Z]*[0-9])[A-Z0-9]{16,40}\b|\b(?=[a-f]*[0-9])[0-9a-f]{24,64}\b"),
+    "secret": re.compile(r"(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}"
+                         r"|\b(?=[A-Z]*[0-9])[A-Z0-9]{16,}\b|\b(?=[a-f]*[0-9])[0-9a-f]{24,}\b"),
 }
 _AT = re.compile(r"@|\(at\)|\[at\]")
 _HINTS = re.compile(r"[0-9@]|\(at\)|\[at\]|(?i:password|passwd|token|secret|api_?key)")
-#: Signs by which a secret counts as certain when the trees are fitted.
-_SURE_SECRET = re.compile(r"(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]|(?-i:AKIA)")
+#: Signs by which a secret counts as certain when the trees are fitted: a name before a value with a digit, or a known start.
+_SURE_SECRET = re.compile(r"(?i:password|passwd|token|secret|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"'0-9]*[0-9]|(?-i:AKIA)")
+_YEAR = re.compile(r"(?:19|20)[0-9]{2}(?![0-9])")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -92,8 +94,11 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
     """Spans of all broad generators; spans of different kinds may overlap."""
-    found = {("email", m.start(), m.end()) for sign in _AT.finditer(text)
-             if (m := _BROAD["email"].search(text, max(0, sign.start() - 65), sign.end() + 330))}
+    found, done = set(), 0
+    for sign in _AT.finditer(text):
+        if m := _BROAD["email"].search(text, max(done, sign.start() - 65), sign.end() + 330):
+            found.add(("email", m.start(), m.end()))
+        done = sign.end()
     found.update((kind, m.start(), m.end()) for kind in KINDS[1:] for m in _BROAD[kind].finditer(text))
     return sorted(found)
 
@@ -106,7 +111,7 @@ def _rewritten(kind: str, own: str) -> str:
         name, _, host = own.partition("@")
         return name + at + host.replace(".", dot)
     if kind == "ip":
-        return own.replace(".", (" . ", ". ", "-", ", ")[pick % 4])
+        return own.replace(".", (" . ", ". ", " .", "-")[pick % 4])
     if kind == "card":
         digits = re.sub("[^0-9]", "", own)
         return (".", "/", " - ", "--")[pick % 4].join(digits[i : i + 4] for i in range(0, len(digits), 4))
@@ -115,29 +120,57 @@ def _rewritten(kind: str, own: str) -> str:
     return re.sub(r"^[^=:]*[=:]\s*[\"']?", "", own)
 
 
+def _ordinary(kind: str, own: str) -> str:
+    """Harmless text that the generators mistake for this kind; the check sum of the data beside it picks its numbers."""
+    n = zlib.crc32(own.encode("utf-8", "replace"))
+    year, month, day, small = 1950 + n % 80, 1 + n // 80 % 12, 1 + n // 960 % 28, n // 26_880 % 90
+    if kind == "email":
+        return (f"{small} @ {small + 1}.{day} each", "look @ this. Then")[n % 2]
+    if kind == "ip":
+        return (f"{small}, {small + day}, {small + 2 * day}, {small + 3 * day}", f"{month}-{day}-{year % 100}-{small}")[n % 2]
+    if kind == "card":
+        return (f"978-{small % 10}-{n % 90 + 10}-{n % 900_000 + 100_000}-{day % 10}", f"{year}-{month:02}-{day:02} {small % 24:02}{day + 10}")[n % 2]
+    if kind == "phone":
+        return (f"{year}-{month:02}-{day:02} {small % 24:02}", f"{year} - {year + 5}", f"{n % 900_000 + 1_000_000}.{day:02}",
+                f"{small}, {day} ({year})")[n % 4]
+    return ("secret: everybody", "password: required", "token = nothing", "Secret: unknown")[n % 4]
+
+
 def examples(text: str) -> Iterator[tuple[str, int, list[float]]]:
     """Kind, label and description of what the trees learn from.
 
-    Confirmed data is rewritten within its own surroundings, so that right examples have the
-    formats that the trees are asked about.  Candidates outside strict spans have the label 0.
+    Confirmed data is rewritten within its own surroundings, so that right examples (1) have the
+    formats that the trees are asked about.  Dates, lists, book numbers and plain words in the same
+    surroundings are wrong ones (-1).  Other candidates outside strict spans have the label 0: nothing
+    confirms them, but they may be right.
     """
     strict = strict_spans(text)
     sure = list(strict)
-    for span in proposals(text):
-        if any(a < span[2] and span[1] < b for _, a, b in strict):
-            continue
+    for span in _apart(proposals(text), strict):
         right = span[0] == "secret" and bool(_SURE_SECRET.match(text, span[1]))
         if right:
             sure.append(span)
         yield span[0], int(right), describe(text, span)
     for kind, start, end in sure:
-        before, own = text[max(0, start - 30) : start], _rewritten(kind, text[start:end])
-        if own == text[start:end]:
-            continue
-        near = before + own + text[end : end + 30]
-        for span in proposals(near):
-            if span[0] == kind and span[1] < len(before) + len(own) and len(before) < span[2]:
-                yield kind, 1, describe(near, span)
+        own = text[start:end]
+        for label, other in ((1, _rewritten(kind, own)), (-1, _ordinary(kind, own))):
+            if other == own:
+                continue
+            before = text[max(0, start - 30) : start]
+            near = before + other + text[end : end + 30]
+            for span in proposals(near):
+                if span[0] == kind and span[1] < len(before) + len(other) and len(before) < span[2]:
+                    yield kind, label, describe(near, span)
+
+
+def _apart(spans: list[tuple[str, int, int]], taken: list[tuple]) -> list[tuple[str, int, int]]:
+    """The spans that overlap none of ``taken``."""
+    if not taken:
+        return spans
+    starts, ends = np.array([s[1] for s in taken]), np.array([s[2] for s in taken])
+    ends = np.maximum.accumulate(ends[np.argsort(starts, kind="stable")])
+    before = np.searchsorted(np.sort(starts), [s[2] for s in spans])  # taken spans that start before a span's end
+    return [s for s, n in zip(spans, before.tolist(), strict=True) if not n or ends[n - 1] <= s[1]]
 
 
 def describe(text: str, span: tuple[str, int, int]) -> list[float]:
@@ -157,7 +190,8 @@ def describe(text: str, span: tuple[str, int, int]) -> list[float]:
         own.count("."), own.count("-"), own.count(" "), len(groups), max(map(len, groups), default=0),
         min(map(len, groups), default=0), len(set(own)), -sum(p * math.log2(p) for p in shares),
         float(before[-1:].isalnum()), float(after[:1].isalnum()), float(not before or before[-1].isspace()),
-        sum(c.isdigit() for c in before), sum(c.isdigit() for c in after),
+        sum(c.isdigit() for c in before), sum(c.isdigit() for c in after), own.count(","), own.count("(") + own.count("["),
+        float(bool(_YEAR.match(own))), float(own.startswith(("978", "979"))), float(own[:1] in "(+"),
         float(bool(re.search(r"(?i)mail|phone|tel|call|card|contact|password|token|key|ip|login", before))),
     ]
 
@@ -210,7 +244,7 @@ def _tree(x: np.ndarray, cuts: list[np.ndarray], binned: np.ndarray, gap: np.nda
 def fit_boosted_trees(x: np.ndarray, y: np.ndarray, rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
     """Fit on four fifths of the candidates and calibrate on the rest; thresholds are not set."""
     held = np.arange(len(y)) % 5 == 0
-    weight = np.where(y > 0, 1.0, UNCONFIRMED)
+    weight, y = np.where(y == 0, UNCONFIRMED, 1.0), np.maximum(y, 0)
     cuts = [np.unique(np.quantile(column, np.linspace(0.02, 0.98, 25))) if len(y) else np.empty(0) for column in x.T]
     binned = np.stack([np.searchsorted(c, column) for c, column in zip(cuts, x.T, strict=True)], axis=1)
     margin, trees = np.zeros(len(y)), []
@@ -239,9 +273,12 @@ def choose_thresholds(counts: list[tuple[str, int, int, int]]) -> dict[str, floa
     for kind in KINDS:
         right, wrong = np.zeros(STEPS + 1), np.zeros(STEPS + 1)
         for _, label, step, n in (c for c in counts if c[0] == kind):
-            (right if label else wrong)[step] += n
+            if label > 0:
+                right[step] += n
+            else:
+                wrong[step] += n if label else UNCONFIRMED * n
         right, wrong = np.cumsum(right[::-1])[::-1], np.cumsum(wrong[::-1])[::-1]
-        share = right / np.maximum(right + UNCONFIRMED * wrong, 1e-9)
+        share = right / np.maximum(right + wrong, 1e-9)
         good = np.flatnonzero(share >= PRECISION)
         best = good[0] if len(good) else share.argmax()
         thresholds[kind] = max(0.5, float(best) / STEPS)
@@ -301,16 +338,22 @@ def find_spans(text: str, model: BoostedTrees) -> list[tuple[str, int, int, bool
     """
     if not _HINTS.search(text):
         return []
-    found = [(*s, True) for s in strict_spans(text)]
-    others = [s for s in proposals(text) if not any(a < s[2] and s[1] < b for _, a, b, _ in found)]
+    strict = strict_spans(text)
+    others = _apart(proposals(text), strict)
+    chosen: list[tuple[str, int, int]] = []
     if others:
         scores = model.probabilities(np.array([describe(text, s) for s in others]))
-        for i in np.argsort(-scores, kind="stable"):
+        starts: list[int] = []  # the chosen spans overlap none of each other, so their neighbours decide
+        for i in np.argsort(-scores, kind="stable").tolist():
             kind, start, end = others[i]
-            if scores[i] >= model.thresholds[kind] and not any(
-                    a < end and start < b for _, a, b, strict in found if not strict):
-                found.append((*others[i], False))
-    return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+            if scores[i] < model.thresholds[kind]:
+                continue
+            at = bisect.bisect_left(starts, start)
+            if (at and chosen[at - 1][2] > start) or (at < len(chosen) and chosen[at][1] < end):
+                continue
+            starts.insert(at, start)
+            chosen.insert(at, others[i])
+    return sorted([(*s, True) for s in strict] + [(*s, False) for s in chosen], key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
