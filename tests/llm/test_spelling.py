@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+
 from txnguard.llm import spelling
 
 ALPHABET = "abcé"
@@ -35,8 +37,18 @@ def _found(spark, texts, **settings):
     return sorted(tuple(r) for r in rows)
 
 
-def test_variants_equal_comparing_all_pairs(spark, monkeypatch):
-    """Words over few letters, so that many are one edit apart; small blocks split the search."""
+def test_search_in_small_parts_finds_all_candidates(monkeypatch):
+    levels = np.random.default_rng(6).integers(0, 3, (150, 6))
+    levels = levels[np.lexsort(levels.T[::-1])]
+    monkeypatch.setattr(spelling, "SEARCH_STEPS", 40)
+    found = {(a, b) for own, other in spelling._candidates(levels, np.arange(150)) for a, b in zip(own.tolist(), other.tolist(), strict=True)}
+    gaps = levels[None, :, 1:] - levels[:, None, 1:]
+    near = (np.maximum(gaps, 0).sum(axis=2) <= 1) & (np.maximum(-gaps, 0).sum(axis=2) <= 1) & (levels[:, None, 0] == levels[None, :, 0])
+    assert found == set(zip(*(ends.tolist() for ends in np.nonzero(near)), strict=True))
+
+
+def test_variants_equal_comparing_all_pairs(spark):
+    """Words over few letters, so that many are one edit apart."""
     import random
 
     draw = random.Random(5)
@@ -45,8 +57,6 @@ def test_variants_equal_comparing_all_pairs(spark, monkeypatch):
     words += ["sentences"] * 450 + ["sentenes"] * 41 + ["sntenes"] * 4 + ["sentencez"] * 3 + ["zentencez"] * 2
     words += [draw.choice(words[:700]) for _ in range(3000)] + [w.upper() for w in words[:50]]
     texts = [None, "", "...", *(" ".join(words[i : i + 40]) + "Ж" for i in range(0, len(words), 40))]
-    monkeypatch.setattr(spelling, "SEARCH_STEPS", 500)
-    monkeypatch.setattr(spelling, "KEY_ROWS", 300)
     found = _found(spark, texts)
     assert found == _expected(texts)
     assert ("sntenes", 4, 1, "sentenes", 41, "sentences") in found
