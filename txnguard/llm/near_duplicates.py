@@ -4,15 +4,16 @@
    sketch.  Documents with equal sets form a class, and one document stands for it.
 2. Groups of registers are keys.  Documents that share a key are compared by the joint
    likelihood of their registers; only pairs that may reach the similarity go on.
-3. Their links are confirmed on the full sets.  The first pass checks a few likely links
-   for each document, which ties most groups together.  The second brings the full sets of
-   the rest to their keys and checks every possible pair whose ends are still apart.  So no
-   link between components is left out, a group of n mutual copies costs about n checks
-   instead of n squared, and a key never returns more links than it has documents.
+3. Links are confirmed on the full sets.  First every document is compared with the leaders
+   of its keys only, which ties large groups of copies together at one or two checks for each
+   copy.  From then on, only documents of different groups are compared: a pass over likely
+   links, and one that brings the full sets of the rest to their keys and checks every
+   possible pair whose ends are still apart.  So no link between components is left out, and
+   a key never returns more links than it has documents.
 
 The number of keys follows from the similarity: a pair that just reaches it shares no key with
-a probability of at most ``MISSED``.  That takes 16 keys at 0.85 and 23 at 0.80.  Keys shared by more than ``BLOCK`` documents are split into pairs of
-blocks, which are compared in separate tasks.
+a probability of at most ``MISSED``.  That takes 16 keys at 0.85 and 23 at 0.80.  Keys of many
+documents are split into pairs of blocks of about ``BLOCK``, which are compared in separate tasks.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import sketches, words
@@ -37,6 +38,7 @@ KEY_REGISTERS = 4
 MISSED = 7.5e-6
 BLOCK = 2_000
 DEVIATIONS = 5.0
+LEADER_ROUNDS = 2
 BROADCAST_ROWS = 1_000_000
 
 
@@ -77,20 +79,22 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _possible_pairs(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Positions and estimates of the pairs with one key and two roots that may reach the similarity.
 
+    The rows are sorted by key and root, so each is compared with those behind its own root only.
     A pair that shares several keys is returned for the first of them only.
     """
     key, sizes, roots = rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), rows["root"].to_pandas().to_numpy()
     registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(len(key), -1)
     parts, number = registers[:, : key_count(percent) * KEY_REGISTERS].copy().view(np.uint64), rows["number"].to_numpy()
     end = np.searchsorted(key, key, side="right")
+    root_ends = np.append(np.flatnonzero((key[1:] != key[:-1]) | (roots[1:] != roots[:-1])) + 1, len(key))
+    behind = root_ends[np.searchsorted(root_ends, np.arange(len(key)), side="right")]
     similarity = percent / 100
     fewest = sketches.REGISTERS * similarity - (DEVIATIONS + 1) * np.sqrt(
         sketches.REGISTERS * similarity * (1 - similarity))
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    at, distance = np.arange(len(key)), 1
-    while len(at := at[at + distance < end[at]]):
-        a = at[roots[at] != roots[at + distance]]
-        b = a + distance
+    at, distance = np.arange(len(key)), 0
+    while len(at := at[behind[at] + distance < end[at]]):
+        a, b = at, behind[at] + distance
         near = np.minimum(sizes[a], sizes[b]) * 100 >= np.maximum(sizes[a], sizes[b]) * percent
         a, b = a[near], b[near]
         near = (registers[a] == registers[b]).sum(axis=1) >= fewest
@@ -177,23 +181,27 @@ def _for_whole_keys(work):
 
 
 def _shared_keys(keys: DataFrame) -> DataFrame:
-    """Rows (node, key, number) whose key also holds a node of another root; keys of many nodes are split.
+    """Rows (node, key, number) whose key holds nodes of several roots, with a new key for each task.
 
-    A key of more than ``BLOCK`` nodes becomes one key for every pair of blocks.
+    The nodes of a key's largest root need no comparison with each other.  They form blocks of
+    their own, and each of these meets each block of the other nodes; those also meet in pairs.
     """
-    shared = keys.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where(
-        "low != high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    held = keys.join(shared, "key").select(
-        "node", "key", "number", "blocks", own.alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    return held.select("node", F.when(F.col("blocks") == 1, F.col("key")).otherwise(
-        F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))).alias("key"), "number")
+    sizes = keys.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    shared = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main")).where(
+        "n > main.n").select("key", F.col("main.root").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("wide"),
+                             F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"))
+    held = keys.join(shared, "key").withColumn("in_main", F.expr("root = main")).withColumn(
+        "own", F.pmod(F.xxhash64("node"), F.when(F.col("in_main"), F.col("wide")).otherwise(F.col("others"))))
+    # blocks of the largest root are numbered -1, -2, ...
+    met = F.when(F.col("in_main"), F.sequence(F.lit(0).cast("long"), F.col("others") - 1)).otherwise(
+        F.array_remove(F.sequence(-F.col("wide"), F.col("others") - 1), F.col("own")))
+    block = F.when(F.col("in_main"), -1 - F.col("own")).otherwise(F.col("own"))
+    return held.select("node", "key", "number", block.alias("block"), F.explode(met).alias("other")).select(
+        "node", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("key"), "number")
 
 
 def _by_key(rows: DataFrame, work, columns: str) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(_for_whole_keys(work), columns)
+    return rows.repartition("key").sortWithinPartitions("key", "root").mapInArrow(_for_whole_keys(work), columns)
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -213,6 +221,27 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
 
 
+def _leader_links(docs: DataFrame, keys: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Confirmed links between nodes and the leaders of their keys, where the two have different roots.
+
+    A seeded hash of the nodes decides which one leads a key, so similar nodes mostly have the
+    same leaders.  Each node is checked against the leader with which it shares most keys, and
+    against the one that comes first of all.
+    """
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    leaders = keys.groupBy("key").agg(F.min(F.struct(place("node").alias("place"), "node", "root")).alias("first")).select(
+        "key", F.col("first.node").alias("leader"), F.col("first.root").alias("leader_root"))
+    # a third of the keys that a pair at the similarity shares on average
+    fewest = key_count(percent) * (percent / 100) ** KEY_REGISTERS / 3
+    met = keys.join(leaders, "key").where("root != leader_root").groupBy("node", "leader").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= fewest)
+    chosen = met.groupBy("node").agg(F.max_by("leader", F.struct("n", place("leader"))).alias("likeliest"),
+                                     F.min_by("leader", place("leader")).alias("first"))
+    return _confirmed(docs, chosen.select(F.col("node").alias("a"), F.explode(F.array("likeliest", "first")).alias("b")), percent)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -226,7 +255,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document.  Rows without an id are linked with nothing and kept, with a NULL component.
     Other columns are ignored; an empty table gives an empty result.
     """
-    prepare(docs.sparkSession)
+    spark = docs.sparkSession
+    prepare(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     summaries = stage(docs.mapInArrow(
@@ -240,15 +270,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.xxhash64(F.lit(k), F.substring("registers", 1 + k * width, width)) for k in range(key_count(similarity_percent))])).alias("number", "key"))
     pair, row = f"a {kind}, b {kind}", f"node {kind}, key bigint, number int"
 
-    alone = F.col("node").alias("root")
-    likely = _shared_keys(keys.select("*", alone)).join(nodes.select("*", alone), "node")
-    links = stage(_confirmed(docs, _by_key(likely, partial(_likely_links, percent=similarity_percent), pair),
-                             similarity_percent), "links")
+    several = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = stage(keys.join(several, "key", "left_semi"), "keys")
+
+    def with_roots(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "node", "left").select(*rows.columns, F.coalesce("root", "node").alias("root"))
+
+    links = spark.createDataFrame([], pair)
+    roots = links.toDF("node", "root")
+    for seed in range(LEADER_ROUNDS):
+        links = links.union(stage(_leader_links(docs, with_roots(keys), similarity_percent, seed), "links"))
+        roots = stage(connected_components(links), "roots")
+    likely = _shared_keys(with_roots(keys)).join(with_roots(nodes), "node")
+    links = links.union(stage(_confirmed(docs, _by_key(likely, partial(_likely_links, percent=similarity_percent), pair),
+                                         similarity_percent), "links"))
 
     roots = stage(connected_components(links), "roots")
-    root = F.coalesce("root", "node").alias("root")
-    rooted = nodes.join(roots, "node", "left").select(*nodes.columns, root)
-    apart = _shared_keys(keys.join(roots, "node", "left").select(*keys.columns, root)).join(rooted, "node")
+    rooted = with_roots(nodes)
+    apart = _shared_keys(with_roots(keys)).join(rooted, "node")
     open_ = stage(_by_key(apart, partial(_undecided, percent=similarity_percent), row), "undecided")
     full = open_.join(rooted, "node").join(_shingles_of(docs, open_.select("node")), "node")
     roots = connected_components(links.union(
