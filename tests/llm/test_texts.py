@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -122,6 +123,21 @@ def test_rules_count_repeats_and_lines(spark):
     assert rows[1].base_failed and rows[2].base_failed and rows[2].n_words == 0 and not rows[2].kept
 
 
+def test_shuffled_letters_are_rejected_in_every_script(spark):
+    rnd = random.Random(3)
+    rows = []
+    for lang, first in (("ru", 0x430), ("el", 0x3B1), ("en", 97)):
+        # made-up words of few syllables, so that the order of letters can be learnt
+        syllables = [chr(first + rnd.randrange(24)) + chr(first + rnd.randrange(24)) for _ in range(30)]
+        vocabulary = ["".join(rnd.choices(syllables, k=3)) for _ in range(300)]
+        texts = [" ".join(rnd.choices(vocabulary, k=120)) for _ in range(60)]
+        shuffled = " ".join("".join(rnd.sample(w, len(w))) for w in texts[0].split())
+        rows += [(f"{lang}{i}", t, lang) for i, t in enumerate([*texts, shuffled])]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    found = perplexity.apply_quality_rules(docs, perplexity.fit_ngram_model(docs)).where("NOT kept").collect()
+    assert {r.doc_id for r in found} == {"ru60", "el60", "en60"}
+
+
 def test_unigram_baseline_equals_brute_force(spark):
     texts = ["The cat the dog", "the é", None, "", "new words the"]
     docs = spark.createDataFrame(list(enumerate(texts)), TEXT)

@@ -1,8 +1,9 @@
 """Rules for text quality: counts of structure, and perplexity under an n-gram model.
 
-The model is a modified Kneser-Ney model of 4-grams over 64 kinds of characters.  Spark
-counts the n-grams of all texts.  They become sorted arrays of packed n-grams with their
-probabilities, which every task searches.  A text is rejected if its perplexity lies far
+The model is a modified Kneser-Ney model of character 4-grams.  Every script has an alphabet
+of up to 64 kinds, so each letter of Cyrillic, Greek or Arabic has its own; scripts with more
+characters share kinds.  Spark counts the n-grams of all texts.  They become sorted arrays of
+packed n-grams with their probabilities, which every task searches.  A text is rejected if its perplexity lies far
 outside the usual band of its language, on either side: garbled text lies above the band,
 and text that repeats itself lies below.
 """
@@ -35,9 +36,14 @@ SYMBOLS = b"#*$%&|<>"
 _EDGE = 0
 
 
+#: Code points from here on (ideographs, syllables and signs of many kinds) count as one script.
+_MANY_CHARACTERS = 0x2E80
+_LOW = np.uint32((1 << BITS * ORDER) - 1)
+
+
 def _kinds() -> np.ndarray:
-    """Kind of every byte: letters, blanks, digits, single marks, and parts of other characters."""
-    kinds = np.full(256, 1, dtype=np.uint32)
+    """Kind of every byte of an ASCII character: letters, blanks, digits, single marks."""
+    kinds = np.full(128, 1, dtype=np.uint32)
     kinds[0] = _EDGE
     kinds[list(words.WHITESPACE)] = 2
     kinds[48:58] = 3
@@ -45,32 +51,64 @@ def _kinds() -> np.ndarray:
         kinds[65 + i] = kinds[97 + i] = 4 + i
     for i, mark in enumerate(b".,;:!?'\"-()#*$%&|"):
         kinds[mark] = 30 + i
-    kinds[128:192] = 47 + np.arange(64) % 16
-    kinds[192:] = 63
     return kinds
 
 
 _KINDS = _kinds()
 
 
+def _characters(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Kind and script of every character in UTF-8 text; blanks and marks have the script before them.
+
+    Latin, with its accented letters, is script 0.  Others are numbered by blocks of 256 code points.
+    """
+    points = np.frombuffer(data.decode("utf-8", "replace").encode("utf-32-le"), dtype=np.uint32)
+    ascii_ = points < 128
+    kinds = _KINDS[np.where(ascii_, points, 0)]
+    if ascii_.all():
+        return kinds, np.zeros(len(points), dtype=np.uint32)
+    accented = ~ascii_ & (points < 0x250)
+    kinds[accented] = 47 + points[accented] % 17
+    other = points >= 0x250
+    marks = (points >= 0x2000) & (points < 0x2C00)
+    kinds[other] = np.where(marks[other], 1, 1 + points[other] % 63)
+    other &= ~marks
+    script = np.where(other, np.minimum(points, _MANY_CHARACTERS) >> np.uint32(8), 0).astype(np.uint32)
+    letter = other | accented | (ascii_ & (kinds >= 4) & (kinds < 30)) | (points == 0)
+    latest = np.maximum.accumulate(np.where(letter, np.arange(len(points)), 0))
+    return kinds, script[latest]
+
+
 def _codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Packed 4-gram that ends at each byte, whether it counts, and the start of every text."""
+    """Packed 4-gram that ends at each character, whether it counts, and the start of every text.
+
+    The upper eight bits hold the script of the last character.
+    """
     edge = bytes(ORDER - 1)
-    kinds = _KINDS[np.frombuffer(edge + edge.join(texts) + edge, dtype=np.uint8)]
-    code = kinds[ORDER - 1 :].copy()
+    kinds, script = _characters(edge + edge.join(texts) + edge)
+    code = kinds[ORDER - 1 :] | script[ORDER - 1 :] << np.uint32(BITS * ORDER)
     for back in range(1, ORDER):
         code |= kinds[ORDER - 1 - back : -back] << np.uint32(BITS * back)
-    starts = np.concatenate(([0], np.cumsum([len(t) + ORDER - 1 for t in texts])[:-1]))
+    lengths = [len(t) if t.isascii() else len(t.decode("utf-8", "replace")) for t in texts]
+    starts = np.concatenate(([0], np.cumsum([n + ORDER - 1 for n in lengths])[:-1]))
     return code, kinds[ORDER - 1 :] != _EDGE, starts
 
 
+def _last(code: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` symbols of packed 4-grams, with their script."""
+    return code & np.uint32((1 << BITS * order) - 1) | code & ~_LOW
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(1 << BITS * ORDER, dtype=np.int64)
     for batch in batches:
         for _, texts in words.slices(batch.column(0)):
             code, counts, _ = _codes(texts)
             found, n = np.unique(code[counts], return_counts=True)
-            total[found] += n
+            latin = np.searchsorted(found, _LOW, side="right")
+            total[found[:latin]] += n[:latin]
+            if latin < len(found):
+                yield pa.RecordBatch.from_arrays([pa.array(found[latin:].astype(np.int64)), pa.array(n[latin:])], ["gram", "n"])
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["gram", "n"])
 
@@ -89,7 +127,7 @@ class NgramModel:
         result = np.zeros(len(code))
         open_ = np.arange(len(code))
         for order in range(ORDER, 0, -1):
-            own = code[open_] & np.uint32((1 << BITS * order) - 1)
+            own = _last(code[open_], order)
             at = np.minimum(np.searchsorted(self.grams[order - 1], own), len(self.grams[order - 1]) - 1)
             known = self.grams[order - 1][at] == own
             result[open_[known]] += self.logs[order - 1][at[known]]
@@ -111,7 +149,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
     """
     levels = {ORDER: (grams.astype(np.uint32), counts.astype(np.float64))}
     for order in range(ORDER - 1, 0, -1):
-        shorter = levels[order + 1][0] & np.uint32((1 << BITS * order) - 1)
+        shorter = _last(levels[order + 1][0], order)
         found, n = np.unique(shorter, return_counts=True)
         levels[order] = (found, n.astype(np.float64))
     model = NgramModel([], [], [], [])
@@ -127,7 +165,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
         if order == 1:
             lower = np.full(len(gram), 2.0**-BITS)
         else:
-            short = gram & np.uint32((1 << BITS * (order - 1)) - 1)
+            short = _last(gram, order - 1)
             lower = np.exp(model.logs[-1][np.searchsorted(model.grams[-1], short)])
         model.grams.append(gram)
         model.logs.append(np.log((n - discount) / total[where] + left[where] * lower))
@@ -139,7 +177,7 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> NgramModel:
 def fit_ngram_model(docs: DataFrame, text_col: str = "text") -> NgramModel | None:
     """Count the 4-grams of all texts and estimate the model; None if there is no text."""
     prepare(docs.sparkSession)
-    # at most 2**24 different n-grams, whatever the number of texts
+    # at most 2**24 different n-grams for each script, whatever the number of texts
     rows = docs.select(text_col).mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(
         F.sum("n").alias("n")).toArrow().sort_by("gram")
     return kneser_ney(rows["gram"].to_numpy(), rows["n"].to_numpy()) if len(rows) else None
