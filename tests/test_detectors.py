@@ -110,6 +110,14 @@ def test_autoencoder_stops_after_epochs_without_gain(spark):
     assert [h["epochs_without_gain"] for h in history] == [0, 1, 2, 3] and history[-1]["stopped"]
 
 
+def test_scoring_holds_no_layers_and_leaves_its_input():
+    x = np.random.default_rng(0).random((50, 6)).astype(np.float32)
+    before = x.copy()
+    recon, layers = ae.forward(ae.AEParams.init(6, 0), x, train=False)
+    assert recon.shape == x.shape and layers == []
+    assert np.array_equal(x, before)
+
+
 def test_mini_batches_use_every_row_once():
     for n in (1, 2, 7, 64, 65, 1000, 1025):
         blocks = np.array_split(np.arange(n, dtype=float)[:, None], 9)
