@@ -2,7 +2,8 @@ import numpy as np
 
 from txnguard.operators import autoencoder as ae
 from txnguard.operators.iforest import IsolationForestModel, average_path_length, fit_isolation_forest, grow_tree
-from txnguard.operators.mixture import DiagonalGMM, fit_diagonal_gmm
+from txnguard.operators.aggregate import row_blocks
+from txnguard.operators.mixture import DiagonalGMM, _settle, fit_diagonal_gmm, kmeans_centres
 
 
 def _blobs(spark, n=1500, d=4, outliers=8, seed=0):
@@ -141,3 +142,18 @@ def test_forest_paths_equal_a_walk_through_each_tree():
         return tree["value"][node]
 
     assert np.allclose(model.mean_path(x), [np.mean([walk(t, r) for t in trees]) for r in x], rtol=1e-12)
+
+
+def test_kmeans_steps_read_few_rows_and_equal_plain_steps(spark):
+    rng = np.random.default_rng(2)
+    x = np.vstack([rng.normal(c, 1.0, size=(300, 3)) for c in (0.0, 2.5, 5.0, 9.0)])
+    centres = x[:6]
+    blocks = row_blocks(spark.createDataFrame([(r.tolist(),) for r in x], "v array<double>"), "v")
+    found = kmeans_centres(blocks, centres, 60)
+    for _ in range(60):
+        nearest = np.argmin(((x[:, None] - centres) ** 2).sum(axis=2), axis=1)
+        centres = np.array([x[nearest == c].mean(axis=0) for c in range(6)])
+    assert np.allclose(found, centres, atol=1e-3)
+    left = sum(len(rows) for summed, rows in _settle(found, np.full(6, 0.01))([(False, x)]) if not summed)
+    assert left < len(x) / 10
+    blocks.unpersist()
