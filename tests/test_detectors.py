@@ -157,3 +157,24 @@ def test_kmeans_steps_read_few_rows_and_equal_plain_steps(spark):
     left = sum(len(rows) for summed, rows in _settle(found, np.full(6, 0.01))([(False, x)]) if not summed)
     assert left < len(x) / 10
     blocks.unpersist()
+
+
+def test_layers_computed_in_parts_equal_whole_layers(monkeypatch):
+    x = np.random.default_rng(4).random((50, 6)).astype(np.float32)
+    results = []
+    for rows in (7, 1000):
+        monkeypatch.setattr(ae, "PART_ROWS", rows)
+        p = ae.AEParams.init(6, 0, hidden=(9, 5), latent=3)
+        recon, cache = ae.forward(p, x, train=True, rng=np.random.default_rng(1))
+        results.append([recon, *ae.backward(p, cache, recon - x), p.flat(), ae.forward(p, x, train=False)[0]])
+    assert all(np.allclose(a, b, atol=1e-4) for a, b in zip(*results, strict=True))
+
+
+def test_blocks_hold_rows_of_one_flag_in_order(spark):
+    df = spark.createDataFrame([([float(i), 1.0], i % 3 == 0) for i in range(50)], "v array<double>, held boolean").coalesce(1)
+    blocks = row_blocks(df, "v", "held", dtype="<f4")
+    found = blocks.collect()
+    blocks.unpersist()
+    for held in (True, False):
+        rows = np.concatenate([x for flag, x in found if flag == held])
+        assert rows[:, 0].tolist() == [i for i in range(50) if (i % 3 == 0) == held]
