@@ -1,5 +1,6 @@
 import os
 
+from txnguard.plans import cleaning_jobs
 from txnguard.sources import stage, weights
 
 
@@ -34,3 +35,11 @@ def test_weights_roundtrip_and_default(spark, scratch):
     weights.save_weights(spark, scratch, {"gmm": 0.1, "iso": 0.05, "ae": 0.85})
     assert weights.load_weights(spark, scratch) == {"iso": 0.05, "ae": 0.85, "gmm": 0.1}
     assert weights.load_weights(spark, os.path.join(scratch, "none")) == {"iso": 0.4, "ae": 0.3, "gmm": 0.3}
+
+
+def test_stage_is_overwritten_without_a_second_join(spark, tiny_dir, scratch, monkeypatch):
+    sources, publish = [], stage.publish
+    monkeypatch.setattr(stage, "publish", lambda df, location: sources.append(df.inputFiles()) or publish(df, location))
+    rows = cleaning_jobs.parquet_sink(spark, tiny_dir, f"{scratch}/sink")
+    assert len(sources) == 2 and all("/sink/" in name for name in sources[1])
+    assert rows.count() == cleaning_jobs.joined_payments(spark, tiny_dir).count()
