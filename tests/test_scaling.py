@@ -1,7 +1,8 @@
 import numpy as np
 
 
-from txnguard.operators.scaling import ScalerStats, fit_pca, minmax_of_standardised
+from txnguard.operators.scaling import Moments, ScalerStats, fit_pca, minmax_of_standardised
+from txnguard.session import compile_wide_rows
 
 
 def test_standardise_population_deviation(spark):
@@ -37,3 +38,31 @@ def test_pca_matches_numpy(spark):
     proj = np.array([r[0] for r in model.transform(df, "v", "p").select("p").collect()])
     assert np.allclose(proj.mean(axis=0), 0, atol=1e-9)
     assert np.allclose(proj.var(axis=0), vals[order] * (len(x) - 1) / len(x))
+
+
+def test_one_pass_gives_scaler_and_components(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 3)) @ rng.normal(size=(3, 3)) + [0.0, 1e7, -5.0]  # one column lies far from zero
+    names = ["a", "b", "c", "same"]
+    df = spark.createDataFrame([(*row.tolist(), 0.1) for row in x], ", ".join(f"{c} double" for c in names)).repartition(7)
+    moments = Moments.fit(df, names)
+    stats, expected = moments.scaler(names), ScalerStats.fit(df, names)
+    assert (stats.count, stats.min, stats.max) == (400, expected.min, expected.max)
+    assert np.allclose(stats.mean, expected.mean, rtol=1e-12) and np.allclose(stats.sd, expected.sd, rtol=1e-9)
+    assert (stats.mean[3], stats.sd[3]) == (0.1, 0.0)
+    model = moments.components(stats, 3)
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    values, vectors = np.linalg.eigh(z.T @ z / 399)
+    assert np.allclose(model.variances, values[::-1])
+    assert np.allclose(np.abs(model.components[:, :3] @ vectors[:, ::-1]), np.eye(3), atol=1e-6)
+    assert Moments.fit(df.limit(0), names).scaler(names).count == 0
+
+
+def test_wide_rows_keep_a_limit_set_by_the_user(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    session = spark.newSession()
+    compile_wide_rows(session)
+    assert session.conf.get(name) == "8000"
+    session.conf.set(name, "5000")
+    compile_wide_rows(session)
+    assert session.conf.get(name) == "5000"
