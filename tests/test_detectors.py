@@ -1,6 +1,7 @@
 import numpy as np
 
 from txnguard.operators import autoencoder as ae
+from txnguard.operators import mixture
 from txnguard.operators.iforest import IsolationForestModel, average_path_length, fit_isolation_forest, grow_tree
 from txnguard.operators.aggregate import row_blocks
 from txnguard.operators.mixture import DiagonalGMM, _settle, fit_diagonal_gmm, kmeans_centres
@@ -159,6 +160,24 @@ def test_kmeans_steps_read_few_rows_and_equal_plain_steps(spark):
     blocks.unpersist()
 
 
+def test_kmeans_reads_few_rows_once_its_steps_are_short(spark, monkeypatch):
+    x = np.random.default_rng(0).random((3000, 2)) * 100
+    blocks = row_blocks(spark.createDataFrame([(r.tolist(),) for r in x], "v array<double>").coalesce(1), "v")
+    read, plain_sum = [], mixture.sum_vectors
+    monkeypatch.setattr(mixture, "sum_vectors", lambda rows, fn: read.append(rows) or plain_sum(rows, fn))
+    kmeans_centres(blocks, x[np.argsort(x[:, 0])[:8]], 45)
+    assert sum(len(rows) for summed, rows in read[-1].collect() if not summed) < len(x) / 10
+    blocks.unpersist()
+
+
+def test_blocks_have_a_given_number_of_rows_at_most(spark):
+    df = spark.createDataFrame([([float(i)],) for i in range(50)], "v array<double>").coalesce(1)
+    blocks = row_blocks(df, "v", most=20)
+    found = [x.ravel().tolist() for _, x in blocks.collect()]
+    blocks.unpersist()
+    assert [len(x) for x in found] == [20, 20, 10] and sum(found, []) == list(range(50))
+
+
 def test_layers_computed_in_parts_equal_whole_layers(monkeypatch):
     x = np.random.default_rng(4).random((50, 6)).astype(np.float32)
     results = []
